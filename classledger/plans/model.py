@@ -184,3 +184,34 @@ class School:
     @cached_property
     def periods(self) -> DataFrame:
         return core.period_table(self.spark, self.cfg)
+
+    # reports ----------------------------------------------------------------
+    @cached_property
+    def lesson_register(self) -> DataFrame:
+        from classledger.plans import register as reg
+
+        return reg.lesson_register(
+            self.lessons, self.timetable, self.teaching_groups, self.student_memberships, self.students,
+            self.attendance_events, self.lesson_staff, self.staff, self.programmes,
+        )
+
+    @cached_property
+    def assessment_lessons(self) -> DataFrame:
+        from classledger.plans import register as reg
+
+        return reg.assessment_lessons(
+            self.current_marks, self.teaching_groups, self.student_memberships, self.students, self.staff_assignments,
+            self.lessons, self.timetable, self.lesson_staff, self.staff, self.programmes, self.cfg,
+        )
+
+    @cached_property
+    def active_roles(self) -> DataFrame:
+        from classledger.plans import reports as rep
+
+        return rep.active_roles(self.roles, self.staff, self.programmes)
+
+    @cached_property
+    def recipients(self) -> DataFrame:
+        from classledger.plans import reports as rep
+
+        return rep.programme_recipients(self.active_roles)
