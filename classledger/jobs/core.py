@@ -10,12 +10,12 @@ from classledger.operators.quality import check_references as _refs
 from classledger.operators.quality import check_rows as _rows
 from classledger.operators.quality import check_unique as _unique
 from classledger.plans.model import School
-from classledger.session import configure
+from classledger.session import configure, new_run_dir
 
 
 def _school(spark: SparkSession, root: str) -> School:
     configure(spark)
-    return School.from_root(spark, root)
+    return School.from_root(spark, root, stage_dir=new_run_dir(spark, "stage"))
 
 
 def core_departments(spark: SparkSession, root: str) -> DataFrame:

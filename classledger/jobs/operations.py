@@ -20,7 +20,7 @@ from classledger.streaming.attendance import attendance_state, start_attendance_
 
 def _school(spark: SparkSession, root: str) -> School:
     configure(spark)
-    return School.from_root(spark, root)
+    return School.from_root(spark, root, stage_dir=new_run_dir(spark, "stage"))
 
 
 def _audit(s: School, with_final: bool = False) -> DataFrame:
@@ -70,13 +70,22 @@ def refresh_lookback(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return result.select("id", "attendance_date", "status", "src_day")
 
 
-def stream_attendance(spark: SparkSession, root: str) -> DataFrame:
-    """Attendance landed by a checkpointed stream over the feed; the final state equals the batch landing."""
+def stream_attendance(spark: SparkSession, landing: str, schema=None, max_files_per_trigger: int | None = None,
+                      work_dir: str | None = None) -> DataFrame:
+    """Raw attendance landed by a checkpointed stream over a landing folder of feed files.
+
+    The stream consumes the folder's files (one or more fetch days each) in
+    micro-batches; each batch is reduced to one row per (id, date) and load and
+    logged under its batch id, so a replay rewrites its own folder. The state
+    read back is the hash-merge fold of the log and equals the batch landing of
+    the same files whatever the batch sizes. Re-running with the same
+    ``work_dir`` resumes from the checkpoint.
+    """
     configure(spark)
-    run = new_run_dir(spark, "stream")
-    feed = spark.read.parquet(f"{root.rstrip('/')}/attendance_feed.parquet")
-    q = start_attendance_stream(spark, f"{root.rstrip('/')}/attendance_feed.parquet", feed.schema,
-                                f"{run}/log", f"{run}/checkpoint")
+    run = work_dir or new_run_dir(spark, "stream")
+    if schema is None:
+        schema = spark.read.parquet(landing).schema
+    q = start_attendance_stream(spark, landing, schema, f"{run}/log", f"{run}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
     return attendance_state(spark, f"{run}/log").select(*ATTENDANCE_COLS)
 
@@ -166,7 +175,7 @@ def refresh_core(spark: SparkSession, root: str, since=None, as_of=None) -> Data
     as_of = _last_load_day(s.feeds.attendance) if as_of is None else loads._as_date(as_of)
     since = as_of - dt.timedelta(days=7) if since is None else loads._as_date(since)
     run = new_run_dir(spark, "refresh-core")
-    before = School(type(s.feeds)(spark, root), s.cfg)
+    before = School(type(s.feeds)(spark, root), s.cfg, stage_dir=f"{run}/before-stage")
     for t in ("attendance_feed", "mark_feed", "timetable_feed"):
         before.feeds._cache[t] = s.feeds.table(t).filter(F.col("fetch_day") <= F.lit(since))
     summary: list = []

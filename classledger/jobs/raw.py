@@ -21,7 +21,7 @@ from classledger.sources.sheets import missing_required
 
 def _school(spark: SparkSession, root: str) -> School:
     configure(spark)
-    return School.from_root(spark, root)
+    return School.from_root(spark, root, stage_dir=new_run_dir(spark, "stage"))
 
 
 def _land(spark: SparkSession, df: DataFrame, table: str, date_col: str | None) -> DataFrame:

@@ -14,7 +14,7 @@ from classledger.sinks import read_back, write_documents, write_table
 
 def _school(spark: SparkSession, root: str) -> School:
     configure(spark)
-    return School.from_root(spark, root)
+    return School.from_root(spark, root, stage_dir=new_run_dir(spark, "stage"))
 
 
 def lesson_register(spark: SparkSession, root: str, d_from=None, d_to=None) -> DataFrame:

@@ -1,146 +1,185 @@
-"""The warehouse as one lazily built set of DataFrames.
+"""The warehouse as a set of layer tables built on demand.
 
 :class:`School` wires the raw, core, interval and report builders together
-over a set of feeds. Nothing runs until a result is written or collected, so
-one report plan contains only the tables it needs, and Spark reuses the
-exchanges of subplans that several branches share.
+over a set of feeds. Each layer table is built the first time something needs
+it. With a stage folder (the default for jobs) the table is written there as
+Parquet and read back, exactly as the nightly warehouse keeps its raw and core
+tables: later plans start from a scan with column pruning and filter pushdown,
+the lineage is cut (a lost executor re-reads files instead of recomputing the
+chain of loaders), and no plan grows into the whole warehouse. Without a stage
+folder the layers stay lazy, which suits small tests and ``explain``.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from classledger.config import DEFAULT, SchoolConfig
 from classledger.plans import core, groups, raw
 from classledger.sources.sheets import header_map
+from classledger.sinks import read_back, write_monthly, write_table
 from classledger.sources.tables import Feeds
 
+# Fact tables are written in monthly folders by their date column.
+MONTHLY = {
+    "raw_attendance": "attendance_date",
+    "raw_timetable": "lesson_date",
+    "raw_marks_current": "mark_date",
+    "raw_marks_final": "created_date",
+    "attendance_events": "attendance_date",
+    "current_marks": "lesson_date",
+}
+
+
+def layer(fn):
+    """A cached layer table, written to the stage folder when the school has one."""
+
+    @wraps(fn)
+    def build(self):
+        return self.stage(fn.__name__, fn(self))
+
+    return cached_property(build)
+
 
 class School:
     """All layers of the warehouse over one set of feeds."""
 
-    def __init__(self, feeds: Feeds, cfg: SchoolConfig = DEFAULT, snapshot_day="2026-03-02"):
+    def __init__(self, feeds: Feeds, cfg: SchoolConfig = DEFAULT, snapshot_day="2026-03-02",
+                 stage_dir: str | None = None):
         self.feeds = feeds
         self.cfg = cfg
         self.snapshot_day = snapshot_day
+        self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str, cfg: SchoolConfig = DEFAULT) -> "School":
-        return cls(Feeds(spark, root), cfg)
+    def from_root(cls, spark: SparkSession, root: str, cfg: SchoolConfig = DEFAULT,
+                  stage_dir: str | None = None) -> "School":
+        return cls(Feeds(spark, root), cfg, stage_dir=stage_dir)
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one layer table to the stage folder and read it back; lazy when there is no folder."""
+        if self.stage_dir is None:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        if name in MONTHLY:
+            write_monthly(df, path, MONTHLY[name])
+            return read_back(self.spark, path).drop("month")
+        write_table(df, path)
+        return read_back(self.spark, path)
 
     @property
     def spark(self) -> SparkSession:
         return self.feeds.spark
 
     # raw ------------------------------------------------------------------
-    @cached_property
+    @layer
     def sheet_header_map(self) -> DataFrame:
         return header_map(self.feeds.sheets)
 
-    @cached_property
+    @layer
     def raw_attendance(self) -> DataFrame:
         return raw.land_attendance(self.feeds.attendance)
 
-    @cached_property
+    @layer
     def raw_timetable(self) -> DataFrame:
         return raw.land_timetable(self.feeds.timetable)
 
-    @cached_property
+    @layer
     def raw_marks_current(self) -> DataFrame:
         return raw.land_marks_current(self.feeds.marks, self.cfg)
 
-    @cached_property
+    @layer
     def raw_marks_final(self) -> DataFrame:
         return raw.land_marks_final(self.feeds.payloads, self.cfg)
 
-    @cached_property
+    @layer
     def raw_subjects(self) -> DataFrame:
         return raw.land_subjects(self.feeds.payloads)
 
-    @cached_property
+    @layer
     def raw_work_forms(self) -> DataFrame:
         return raw.land_work_forms(self.feeds.payloads, self.cfg)
 
-    @cached_property
+    @layer
     def raw_students(self) -> DataFrame:
         return raw.land_students(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @cached_property
+    @layer
     def raw_staff(self) -> DataFrame:
         return raw.land_staff(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @cached_property
+    @layer
     def raw_staff_positions(self) -> DataFrame:
         return raw.land_staff_positions(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @cached_property
+    @layer
     def raw_parents(self) -> DataFrame:
         return raw.land_parents(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @cached_property
+    @layer
     def raw_parent_links(self) -> DataFrame:
         return raw.land_parent_links(self.feeds.sheets, self.raw_students, self.snapshot_day, self.sheet_header_map)
 
-    @cached_property
+    @layer
     def raw_classes(self) -> DataFrame:
         return raw.land_classes(self.feeds.sheets, self.raw_staff, self.snapshot_day, self.sheet_header_map)
 
     # core -----------------------------------------------------------------
-    @cached_property
+    @layer
     def departments(self) -> DataFrame:
         return core.departments(self.raw_subjects, self.raw_staff_positions)
 
-    @cached_property
+    @layer
     def subjects(self) -> DataFrame:
         return core.subjects(self.raw_subjects, self.departments)
 
-    @cached_property
+    @layer
     def work_forms(self) -> DataFrame:
         return core.work_forms(self.raw_work_forms)
 
-    @cached_property
+    @layer
     def students(self) -> DataFrame:
         return core.students(self.raw_students)
 
-    @cached_property
+    @layer
     def staff(self) -> DataFrame:
         return core.staff(self.raw_staff)
 
-    @cached_property
+    @layer
     def staff_departments(self) -> DataFrame:
         return core.staff_departments(self.raw_staff_positions, self.staff, self.departments)
 
-    @cached_property
+    @layer
     def parents(self) -> DataFrame:
         return core.parents(self.raw_parents)
 
-    @cached_property
+    @layer
     def student_parents(self) -> DataFrame:
         return core.student_parents(self.raw_parent_links, self.parents, self.students)
 
-    @cached_property
+    @layer
     def classes(self) -> DataFrame:
         return core.classes(self.raw_classes)
 
-    @cached_property
+    @layer
     def class_teachers(self) -> DataFrame:
         return core.class_teachers(self.raw_classes, self.staff, self.cfg)
 
-    @cached_property
+    @layer
     def enrolments(self) -> DataFrame:
         return core.enrolments(self.raw_students, self.students, self.classes, self.cfg)
 
-    @cached_property
+    @layer
     def teaching_groups(self) -> DataFrame:
         return core.teaching_groups(self.raw_timetable, self.subjects)
 
-    @cached_property
+    @layer
     def timetable(self) -> DataFrame:
         return core.timetable(self.raw_timetable, self.subjects)
 
-    @cached_property
+    @layer
     def lessons_full(self) -> DataFrame:
         return core.lessons_with_staff_map(self.raw_timetable)
 
@@ -148,32 +187,32 @@ class School:
     def lessons(self) -> DataFrame:
         return self.lessons_full.select(*core.LESSON_COLS)
 
-    @cached_property
+    @layer
     def lesson_staff(self) -> DataFrame:
         return core.lesson_staff(self.lessons_full, self.staff)
 
-    @cached_property
+    @layer
     def attendance_events(self) -> DataFrame:
         return core.attendance_events(self.raw_attendance, self.students, self.lessons, self.subjects, self.cfg)
 
-    @cached_property
+    @layer
     def current_marks(self) -> DataFrame:
         return core.current_marks(self.raw_marks_current, self.students, self.teaching_groups, self.work_forms, self.cfg)
 
-    @cached_property
+    @layer
     def final_marks(self) -> DataFrame:
         return core.final_marks(self.raw_marks_final, self.students, self.subjects, self.teaching_groups, self.cfg)
 
-    @cached_property
+    @layer
     def roles(self) -> DataFrame:
         return core.assign_roles(self.feeds.roles, self.staff, self.cfg.programmes)
 
     # intervals ------------------------------------------------------------
-    @cached_property
+    @layer
     def staff_assignments(self) -> DataFrame:
         return groups.staff_assignments(self.lessons, self.lesson_staff, self.timetable, self.cfg)
 
-    @cached_property
+    @layer
     def student_memberships(self) -> DataFrame:
         return groups.student_memberships(self.raw_attendance, self.lessons, self.timetable, self.students, self.cfg)
 
@@ -186,7 +225,7 @@ class School:
         return core.period_table(self.spark, self.cfg)
 
     # reports ----------------------------------------------------------------
-    @cached_property
+    @layer
     def lesson_register(self) -> DataFrame:
         from classledger.plans import register as reg
 
@@ -195,7 +234,7 @@ class School:
             self.attendance_events, self.lesson_staff, self.staff, self.programmes,
         )
 
-    @cached_property
+    @layer
     def assessment_lessons(self) -> DataFrame:
         from classledger.plans import register as reg
 
@@ -204,13 +243,13 @@ class School:
             self.lessons, self.timetable, self.lesson_staff, self.staff, self.programmes, self.cfg,
         )
 
-    @cached_property
+    @layer
     def active_roles(self) -> DataFrame:
         from classledger.plans import reports as rep
 
         return rep.active_roles(self.roles, self.staff, self.programmes)
 
-    @cached_property
+    @layer
     def recipients(self) -> DataFrame:
         from classledger.plans import reports as rep
 

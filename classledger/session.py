@@ -45,14 +45,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; raises if the session names none, because
-    a machine-local fallback would not be visible to other executors.
+    Read from ``spark.checkpoint.dir``. A session that names none falls back to
+    a folder under its SQL warehouse (``spark.sql.warehouse.dir``), the other
+    location every executor of a cluster can reach; never a machine-local
+    temporary folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_classledger_work"
     return d.rstrip("/")
 
 

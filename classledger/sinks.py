@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 def write_monthly(df: DataFrame, path: str, date_col: str, mode: str = "overwrite") -> None:
     """Write a fact table partitioned by ``month`` (yyyyMM of ``date_col``).
 
-    Rows are clustered by month before writing so each month gets few files,
-    and sorted by date within files so Parquet min/max statistics skip well.
-    With dynamic partition overwrite only the months present in ``df`` are replaced.
+    Rows are rebalanced by month before writing so each month gets few files;
+    adaptive execution splits a large month over several tasks instead of
+    sending it to one. Files are sorted by date so Parquet min/max statistics
+    skip well. With dynamic partition overwrite only the months present in
+    ``df`` are replaced.
     """
     if "month" not in df.columns:
         df = df.withColumn("month", F.date_format(date_col, "yyyyMM"))
     (
-        df.repartition("month").sortWithinPartitions(date_col)
+        df.hint("rebalance", "month").sortWithinPartitions("month", date_col)
         .write.mode(mode).partitionBy("month").parquet(path)
     )
 
