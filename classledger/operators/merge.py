@@ -155,14 +155,37 @@ def replace_days(target: DataFrame, source: DataFrame, date_col: str, days) -> D
     return keep.unionByName(source.select(*target.columns).filter(on_days))
 
 
+def row_number_in_order(df: DataFrame, order_col: str, out: str) -> DataFrame:
+    """1-based position of each row in ``order_col`` order, computed without a single-task window.
+
+    Rows are range-partitioned on the order column, numbered inside their
+    partition, and shifted by the row count of all earlier partitions. The
+    offset table has one row per partition, so it is broadcast.
+    """
+    parts = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
+    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    return (
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def assign_keys(target: DataFrame, source: DataFrame, natural_key: str, id_col: str) -> DataFrame:
     """Give each new natural key a surrogate id after the current maximum, in natural-key order.
 
-    Existing ids never change. The new keys are ranked by a global sort (a range
-    shuffle, not one task), and the offset is the target's maximum id.
+    Existing ids never change. New keys are numbered by :func:`row_number_in_order`
+    (a range shuffle, not one task); the offset is the target's maximum id, one
+    value read on the driver.
     """
     new = source.join(target.select(natural_key), natural_key, "left_anti")
-    base = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
-    ranked = new.withColumn("_rank", F.row_number().over(Window.orderBy(natural_key)))
-    ranked = ranked.crossJoin(F.broadcast(base)).withColumn(id_col, (F.col("_base") + F.col("_rank")).cast("bigint"))
+    base = target.agg(F.max(id_col)).first()[0] or 0
+    ranked = row_number_in_order(new, natural_key, "_rank")
+    ranked = ranked.withColumn(id_col, (F.lit(base) + F.col("_rank")).cast("bigint"))
     return target.unionByName(ranked.select(*target.columns))

@@ -226,7 +226,7 @@ def lessons_with_staff_map(raw_timetable: DataFrame) -> DataFrame:
     best = pick_best(raw_timetable, ["lesson_id"], [F.col("lesson_date").desc()])
     return best.select(
         "lesson_id", "schedule_id", "lesson_date", "day_number", "lesson_start", "lesson_finish",
-        (F.col("is_replacement") == 1).alias("is_replacement"), "replaced_schedule_id", "staff_map",
+        flag("is_replacement").alias("is_replacement"), "replaced_schedule_id", "staff_map",
     )
 
 

@@ -43,6 +43,17 @@ FINAL_MARK_FIELDS = (
 )
 
 
+def feed_order(feed: DataFrame, position: str = "item_pos") -> list:
+    """Order of rows within one load: response position, then the smallest row.
+
+    Two different rows at one position are a feed fault; comparing the
+    remaining columns in order (NULLs last) makes the pick deterministic and
+    prefers the row with values filled in.
+    """
+    rest = [c for c in feed.columns if c not in (position, "fetch_day")]
+    return [F.col(position)] + [F.col(c).asc_nulls_last() for c in rest]
+
+
 def batch_id(endpoint: str, day: Column) -> Column:
     """One batch id per load: endpoint and load day."""
     return F.concat(F.lit(endpoint + "-"), F.date_format(day, "yyyyMMdd"))
@@ -89,7 +100,7 @@ def fold_loads(rows: DataFrame, keys, fields, order_col: str = "fetch_day") -> D
 
 def attendance_load_rows(feed: DataFrame) -> DataFrame:
     """Per load: NULL ids drop, each id keeps its first row by position, the date is attendance_date else date."""
-    first = first_per_id(feed, ["fetch_day"], "id", [F.col("item_pos"), F.hash(*feed.columns)])
+    first = first_per_id(feed, ["fetch_day"], "id", feed_order(feed))
     dated = first.withColumn("attendance_date", F.coalesce("attendance_date", "date")).filter(
         F.col("attendance_date").isNotNull()
     )
@@ -119,7 +130,7 @@ def parse_staff_map(c: Column) -> Column:
 
 def timetable_load_rows(feed: DataFrame) -> DataFrame:
     kept = feed.filter(F.col("lesson_id").isNotNull() & (F.col("lesson_id") != 0) & F.col("lesson_date").isNotNull())
-    w = Window.partitionBy("fetch_day", "lesson_id", "lesson_date").orderBy("item_pos", F.hash(*feed.columns))
+    w = Window.partitionBy("fetch_day", "lesson_id", "lesson_date").orderBy(*feed_order(feed))
     first = kept.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     landed = first.select(
         "fetch_day", "lesson_id", "lesson_date", "schedule_id", "schedule_start", "schedule_finish",
@@ -142,7 +153,7 @@ def land_timetable(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- current marks
 
 def mark_load_rows(feed: DataFrame) -> DataFrame:
-    first = first_per_id(feed, ["fetch_day"], "id", [F.col("item_pos"), F.hash(*feed.columns)])
+    first = first_per_id(feed, ["fetch_day"], "id", feed_order(feed))
     rows = first.withColumnRenamed("date", "mark_date").filter(F.col("mark_date").isNotNull())
     return with_lineage(rows, "marks_current", "api", ("id", "mark_date") + MARK_FIELDS, ("id", "mark_date") + MARK_FIELDS)
 

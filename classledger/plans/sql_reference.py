@@ -1,15 +1,15 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
-Each ``<query>.sql`` file beside the query code reads the feed tables as views
-named after them (``attendance_feed``, ``timetable_feed``, ...). Tests run the
-SQL on DuckDB and compare it with the Spark result.
+Each ``<query>.sql`` file in this folder, beside the plan code, reads the feed
+tables as views named after them (``attendance_feed``, ``timetable_feed``, ...).
+Tests run the SQL on DuckDB and compare it with the Spark result.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
