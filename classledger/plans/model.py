@@ -2,8 +2,8 @@
 
 :class:`School` wires the raw, core, interval and report builders together
 over a set of feeds. Each layer table is built the first time something needs
-it. With a stage folder (the default for jobs) the table is written there as
-Parquet and read back, exactly as the nightly warehouse keeps its raw and core
+it. With a stage folder (the default for jobs) every table that grows with the
+facts is written there as Parquet and read back, exactly as the nightly warehouse keeps its raw and core
 tables: later plans start from a scan with column pruning and filter pushdown,
 the lineage is cut (a lost executor re-reads files instead of recomputing the
 chain of loaders), and no plan grows into the whole warehouse. Without a stage
@@ -34,7 +34,7 @@ MONTHLY = {
 
 
 def layer(fn):
-    """A cached layer table, written to the stage folder when the school has one."""
+    """A cached layer table that grows with the facts, written to the stage folder when the school has one."""
 
     @wraps(fn)
     def build(self):
@@ -43,6 +43,16 @@ def layer(fn):
     return cached_property(build)
 
 
+def dimension(fn):
+    """A cached roster or snapshot table.
+
+    These stay the size of a school's rosters and code lists however large the
+    fact tables grow, so they are kept as plans: writing each one would cost a
+    job per table while saving nothing downstream.
+    """
+    return cached_property(fn)
+
+
 class School:
     """All layers of the warehouse over one set of feeds."""
 
@@ -94,84 +104,84 @@ class School:
     def raw_marks_final(self) -> DataFrame:
         return raw.land_marks_final(self.feeds.payloads, self.cfg)
 
-    @layer
+    @dimension
     def raw_subjects(self) -> DataFrame:
         return raw.land_subjects(self.feeds.payloads)
 
-    @layer
+    @dimension
     def raw_work_forms(self) -> DataFrame:
         return raw.land_work_forms(self.feeds.payloads, self.cfg)
 
-    @layer
+    @dimension
     def raw_students(self) -> DataFrame:
         return raw.land_students(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @layer
+    @dimension
     def raw_staff(self) -> DataFrame:
         return raw.land_staff(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @layer
+    @dimension
     def raw_staff_positions(self) -> DataFrame:
         return raw.land_staff_positions(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @layer
+    @dimension
     def raw_parents(self) -> DataFrame:
         return raw.land_parents(self.feeds.sheets, self.snapshot_day, self.sheet_header_map)
 
-    @layer
+    @dimension
     def raw_parent_links(self) -> DataFrame:
         return raw.land_parent_links(self.feeds.sheets, self.raw_students, self.snapshot_day, self.sheet_header_map)
 
-    @layer
+    @dimension
     def raw_classes(self) -> DataFrame:
         return raw.land_classes(self.feeds.sheets, self.raw_staff, self.snapshot_day, self.sheet_header_map)
 
     # core -----------------------------------------------------------------
-    @layer
+    @dimension
     def departments(self) -> DataFrame:
         return core.departments(self.raw_subjects, self.raw_staff_positions)
 
-    @layer
+    @dimension
     def subjects(self) -> DataFrame:
         return core.subjects(self.raw_subjects, self.departments)
 
-    @layer
+    @dimension
     def work_forms(self) -> DataFrame:
         return core.work_forms(self.raw_work_forms)
 
-    @layer
+    @dimension
     def students(self) -> DataFrame:
         return core.students(self.raw_students)
 
-    @layer
+    @dimension
     def staff(self) -> DataFrame:
         return core.staff(self.raw_staff)
 
-    @layer
+    @dimension
     def staff_departments(self) -> DataFrame:
         return core.staff_departments(self.raw_staff_positions, self.staff, self.departments)
 
-    @layer
+    @dimension
     def parents(self) -> DataFrame:
         return core.parents(self.raw_parents)
 
-    @layer
+    @dimension
     def student_parents(self) -> DataFrame:
         return core.student_parents(self.raw_parent_links, self.parents, self.students)
 
-    @layer
+    @dimension
     def classes(self) -> DataFrame:
         return core.classes(self.raw_classes)
 
-    @layer
+    @dimension
     def class_teachers(self) -> DataFrame:
         return core.class_teachers(self.raw_classes, self.staff, self.cfg)
 
-    @layer
+    @dimension
     def enrolments(self) -> DataFrame:
         return core.enrolments(self.raw_students, self.students, self.classes, self.cfg)
 
-    @layer
+    @dimension
     def teaching_groups(self) -> DataFrame:
         return core.teaching_groups(self.raw_timetable, self.subjects)
 
@@ -203,7 +213,7 @@ class School:
     def final_marks(self) -> DataFrame:
         return core.final_marks(self.raw_marks_final, self.students, self.subjects, self.teaching_groups, self.cfg)
 
-    @layer
+    @dimension
     def roles(self) -> DataFrame:
         return core.assign_roles(self.feeds.roles, self.staff, self.cfg.programmes)
 
@@ -239,17 +249,17 @@ class School:
         from classledger.plans import register as reg
 
         return reg.assessment_lessons(
-            self.current_marks, self.teaching_groups, self.student_memberships, self.students, self.staff_assignments,
+            self.current_marks, self.teaching_groups, self.students, self.staff_assignments,
             self.lessons, self.timetable, self.lesson_staff, self.staff, self.programmes, self.cfg,
         )
 
-    @layer
+    @dimension
     def active_roles(self) -> DataFrame:
         from classledger.plans import reports as rep
 
         return rep.active_roles(self.roles, self.staff, self.programmes)
 
-    @layer
+    @dimension
     def recipients(self) -> DataFrame:
         from classledger.plans import reports as rep
 
