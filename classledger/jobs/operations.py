@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classledger.jobs import reports as report_jobs
-from classledger.operators.merge import merge_on_hash, replace_window, upsert
+from classledger.operators.merge import replace_window, upsert
 from classledger.operators.quality import check_unique as _unique
-from classledger.plans import loads, raw
+from classledger.plans import incremental, loads, raw
 from classledger.plans import reports as rep
 from classledger.plans.model import School
 from classledger.session import configure, new_run_dir
@@ -52,22 +52,30 @@ def _last_load_day(feed: DataFrame) -> dt.date:
 
 
 def refresh_lookback(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Apply one nightly load to the raw state of all earlier loads; only months the load touched are rewritten."""
+    """Apply one nightly load to the raw tables left by all earlier loads, so late edits arrive.
+
+    The stored attendance, timetable and current-mark tables are first built
+    from the loads before ``as_of`` (as the previous night left them). The load
+    of ``as_of`` is then merged in: attendance and timetable by content hash,
+    marks by deleting and reloading the dates the load covers. Only the months
+    the load touches are read and rewritten. Returns the new attendance state.
+    """
     s = _school(spark, root)
-    as_of = _last_load_day(s.feeds.attendance) if as_of is None else loads._as_date(as_of)
+    feeds = s.feeds
+    as_of = _last_load_day(feeds.attendance) if as_of is None else loads._as_date(as_of)
     run = new_run_dir(spark, "refresh")
-    prev = raw.land_attendance(s.feeds.attendance.filter(F.col("fetch_day") < F.lit(as_of)))
-    write_monthly(prev, f"{run}/attendance", "attendance_date")
-    stored = read_back(spark, f"{run}/attendance").drop("month")
-    new = raw.attendance_load_rows(s.feeds.attendance.filter(F.col("fetch_day") == F.lit(as_of))).select(*stored.columns)
-    merged = merge_on_hash(stored, new, ["id", "attendance_date"])
-    touched = new.select(F.date_format("attendance_date", "yyyyMM").alias("month")).distinct()
-    changed = merged.withColumn("month", F.date_format("attendance_date", "yyyyMM")).join(touched, "month", "left_semi")
-    # Rewrite the touched months into a new folder, then read old untouched months beside them.
-    write_monthly(changed, f"{run}/attendance_next", "attendance_date")
-    untouched = read_back(spark, f"{run}/attendance").join(touched, "month", "left_anti")
-    result = untouched.unionByName(read_back(spark, f"{run}/attendance_next"))
-    return result.select("id", "attendance_date", "status", "src_day")
+    day = F.col("fetch_day")
+    write_monthly(raw.land_attendance(feeds.attendance.filter(day < F.lit(as_of))), f"{run}/attendance", "attendance_date")
+    write_monthly(raw.land_timetable(feeds.timetable.filter(day < F.lit(as_of))), f"{run}/timetable", "lesson_date")
+    write_monthly(raw.land_marks_current(feeds.marks.filter(day < F.lit(as_of)), s.cfg), f"{run}/marks_current",
+                  "mark_date")
+    incremental.apply_attendance_load(spark, f"{run}/attendance", feeds.attendance.filter(day == F.lit(as_of)),
+                                      f"{run}/scratch/attendance")
+    incremental.apply_timetable_load(spark, f"{run}/timetable", feeds.timetable.filter(day == F.lit(as_of)),
+                                     f"{run}/scratch/timetable")
+    incremental.apply_marks_load(spark, f"{run}/marks_current", feeds.marks.filter(day == F.lit(as_of)),
+                                 f"{run}/scratch/marks_current", s.cfg)
+    return read_back(spark, f"{run}/attendance").select("id", "attendance_date", "status", "src_day")
 
 
 def stream_attendance(spark: SparkSession, landing: str, schema=None, max_files_per_trigger: int | None = None,
