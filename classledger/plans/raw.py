@@ -96,26 +96,62 @@ def fold_loads(rows: DataFrame, keys, fields, order_col: str = "fetch_day") -> D
                       *[F.col(f"_l.{c}").alias(c) for c in LINEAGE])
 
 
+def fold_plain_loads(rows: DataFrame, keys, fields, raw_cols, hash_cols, endpoint: str, source_system: str,
+                     order_col: str = "fetch_day") -> DataFrame:
+    """Land every load of a keyed feed at once: same result as applying them in order with a hash merge.
+
+    ``rows`` holds one row per key per load without lineage. Per key, a
+    ``lag`` over the loads spots the ones whose content differs from the
+    previous load of that key (NULLs equal; maps compared as JSON text, as the
+    hash does). The newest content wins, and the lineage (payload, hash, load
+    day) is that of the first load of the last run of identical content. The
+    payload JSON and its hash are computed once per output row, after the
+    shuffle, instead of once per load row before it.
+    """
+    keys, fields = list(keys), list(fields)
+    extra = [c for c in raw_cols if c not in keys and c not in fields]
+    types = dict(rows.dtypes)
+    comparable = F.struct(*[F.to_json(F.col(c)) if types[c].startswith("map") else F.col(c) for c in fields])
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    marked = rows.select(*keys, order_col, *fields, *extra).withColumn("_cmp", comparable)
+    marked = marked.withColumn("_changed", ~F.lag("_cmp").over(w).eqNullSafe(F.col("_cmp")))
+    agg = marked.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(order_col)).alias("_c"),
+        F.max_by(F.struct(F.col(order_col).alias("_day"), *[F.col(c) for c in extra]),
+                 F.when(F.col("_changed"), F.col(order_col))).alias("_l"),
+    )
+    flat = agg.select(
+        *keys, *[F.col(f"_c.{c}").alias(c) for c in fields], *[F.col(f"_l.{c}").alias(c) for c in extra],
+        F.col("_l._day").alias(order_col),
+    )
+    out = with_lineage(flat, endpoint, source_system, raw_cols, hash_cols, day_col=order_col)
+    return out.select(*keys, *fields, *LINEAGE)
+
+
 # ---------------------------------------------------------------- attendance
 
-def attendance_load_rows(feed: DataFrame) -> DataFrame:
+ATTENDANCE_RAW = ("id", "student_id", "lesson_id", "student", "grade", "attendance_date", "date", "status",
+                  "period_name", "subject_name")
+ATTENDANCE_HASH = ("id", "attendance_date") + ATTENDANCE_FIELDS
+
+
+def attendance_plain_rows(feed: DataFrame) -> DataFrame:
     """Per load: NULL ids drop, each id keeps its first row by position, the date is attendance_date else date."""
     first = first_per_id(feed, ["fetch_day"], "id", feed_order(feed))
-    dated = first.withColumn("attendance_date", F.coalesce("attendance_date", "date")).filter(
+    return first.withColumn("attendance_date", F.coalesce("attendance_date", "date")).filter(
         F.col("attendance_date").isNotNull()
     )
-    raw_cols = ("id", "student_id", "lesson_id", "student", "grade", "attendance_date", "date", "status",
-                "period_name", "subject_name")
-    return with_lineage(
-        dated.withColumnRenamed("date", "date"), "attendance", "api", raw_cols,
-        ("id", "attendance_date") + ATTENDANCE_FIELDS,
-    )
+
+
+def attendance_load_rows(feed: DataFrame) -> DataFrame:
+    """One load's landed rows with lineage, as merged by the incremental path and the stream."""
+    return with_lineage(attendance_plain_rows(feed), "attendance", "api", ATTENDANCE_RAW, ATTENDANCE_HASH)
 
 
 def land_attendance(feed: DataFrame) -> DataFrame:
     """Raw attendance: one row per (id, attendance_date) after all loads, with lineage and ``month``."""
-    rows = attendance_load_rows(feed)
-    out = fold_loads(rows, ["id", "attendance_date"], ATTENDANCE_FIELDS)
+    out = fold_plain_loads(attendance_plain_rows(feed), ["id", "attendance_date"], ATTENDANCE_FIELDS,
+                           ATTENDANCE_RAW, ATTENDANCE_HASH, "attendance", "api")
     return out.withColumn("month", F.date_format("attendance_date", "yyyyMM"))
 
 
@@ -128,25 +164,32 @@ def parse_staff_map(c: Column) -> Column:
     return F.coalesce(F.when(F.trim(c).startswith("{"), parsed), empty)
 
 
-def timetable_load_rows(feed: DataFrame) -> DataFrame:
+TIMETABLE_RAW = ("lesson_id", "lesson_date") + TIMETABLE_FIELDS[:-1] + ("staff_raw",)
+TIMETABLE_HASH = ("lesson_id", "lesson_date") + TIMETABLE_FIELDS
+
+
+def timetable_plain_rows(feed: DataFrame) -> DataFrame:
+    """Per load: rows with a lesson id and date, first per (lesson, date) by position, staff parsed to a map."""
     kept = feed.filter(F.col("lesson_id").isNotNull() & (F.col("lesson_id") != 0) & F.col("lesson_date").isNotNull())
     w = Window.partitionBy("fetch_day", "lesson_id", "lesson_date").orderBy(*feed_order(feed))
     first = kept.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    landed = first.select(
+    return first.select(
         "fetch_day", "lesson_id", "lesson_date", "schedule_id", "schedule_start", "schedule_finish",
         "group_id", "building_id", F.col("group").alias("group_name"), F.col("subject").alias("subject_name"),
         "room", "is_replacement", "replaced_schedule_id", "day_number", "lesson_start", "lesson_finish",
         parse_staff_map(F.col("staff")).alias("staff_map"), F.col("staff").alias("staff_raw"),
     )
-    hash_cols = ("lesson_id", "lesson_date") + TIMETABLE_FIELDS
-    out = with_lineage(landed, "schedule", "api", ("lesson_id", "lesson_date") + TIMETABLE_FIELDS[:-1] + ("staff_raw",), hash_cols)
+
+
+def timetable_load_rows(feed: DataFrame) -> DataFrame:
+    out = with_lineage(timetable_plain_rows(feed), "schedule", "api", TIMETABLE_RAW, TIMETABLE_HASH)
     return out.drop("staff_raw")
 
 
 def land_timetable(feed: DataFrame) -> DataFrame:
     """Raw timetable: one row per (lesson_id, lesson_date); cancelled lessons are not removed."""
-    rows = timetable_load_rows(feed)
-    out = fold_loads(rows, ["lesson_id", "lesson_date"], TIMETABLE_FIELDS)
+    out = fold_plain_loads(timetable_plain_rows(feed), ["lesson_id", "lesson_date"], TIMETABLE_FIELDS,
+                           TIMETABLE_RAW, TIMETABLE_HASH, "schedule", "api")
     return out.withColumn("month", F.date_format("lesson_date", "yyyyMM"))
 
 
