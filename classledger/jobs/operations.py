@@ -16,6 +16,7 @@ from classledger.plans.model import School
 from classledger.session import configure, new_run_dir
 from classledger.sinks import read_back, write_documents, write_monthly, write_table
 from classledger.streaming.attendance import attendance_state, start_attendance_stream
+from classledger.sources.tables import literal_table
 
 
 def _school(spark: SparkSession, root: str) -> School:
@@ -145,7 +146,7 @@ def build_core(spark: SparkSession, s: School, path: str) -> list:
 
 
 def _summary(spark: SparkSession, rows: list, step: str) -> DataFrame:
-    return spark.createDataFrame([(step, n, c, v) for n, c, v in rows],
+    return literal_table(spark, [(step, n, c, v) for n, c, v in rows],
                                  "step string, table_name string, row_count bigint, violations bigint")
 
 
@@ -230,7 +231,7 @@ def nightly_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         steps += [("core", n, c, v) for n, c, v in core_summary]
     except Exception as e:  # a failed load withholds every report
         steps.append(("failed", type(e).__name__, 0, 1))
-        return spark.createDataFrame(steps, "step string, table_name string, row_count bigint, violations bigint")
+        return literal_table(spark, steps, "step string, table_name string, row_count bigint, violations bigint")
     docs, rows = report_jobs.documents(s)
     runs = rep.report_runs(docs, rows, None, s.cfg)
     pages = rep.report_pages(docs, rows, s.cfg)
@@ -240,6 +241,6 @@ def nightly_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     write_table(outbox, f"{run}/reports/email_queue", mode="append")
     for name in ("report_run", "email_queue"):
         steps.append(("reports", name, read_back(spark, f"{run}/reports/{name}").count(), 0))
-    return spark.createDataFrame(steps, "step string, table_name string, row_count bigint, violations bigint")
+    return literal_table(spark, steps, "step string, table_name string, row_count bigint, violations bigint")
 
 

@@ -18,27 +18,28 @@ from classledger.functions.text import clean_text, digits_to_int, is_all_digits,
 from classledger.functions.values import assessment_label, flag, status_code, weight_pct
 from classledger.operators.merge import assign_keys
 from classledger.operators.ranking import pick_best
+from classledger.sources.tables import literal_table
 
 
 def _empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return literal_table(spark, [], schema)
 
 
 # ---------------------------------------------------------------- code tables
 
 def programme_table(spark: SparkSession, programmes: dict = PROGRAMMES) -> DataFrame:
-    return spark.createDataFrame(sorted(programmes.items()), "programme_code string, programme_name string")
+    return literal_table(spark, sorted(programmes.items()), "programme_code string, programme_name string")
 
 
 def period_table(spark: SparkSession, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     rows = [(p.period_id, p.period_name, p.school_year, p.start_date, p.end_date) for p in cfg.periods]
-    return spark.createDataFrame(rows, "period_id bigint, period_name string, school_year string, start_date date, end_date date")
+    return literal_table(spark, rows, "period_id bigint, period_name string, school_year string, start_date date, end_date date")
 
 
 def status_table(spark: SparkSession) -> DataFrame:
     from classledger.config import ATTENDANCE_STATUSES
     rows = [(k, en, ru) for k, (en, ru) in ATTENDANCE_STATUSES.items()]
-    return spark.createDataFrame(rows, "status_code smallint, name_en string, name_ru string")
+    return literal_table(spark, rows, "status_code smallint, name_en string, name_ru string")
 
 
 # ---------------------------------------------------------------- reference dimensions

@@ -1,4 +1,4 @@
-"""Load bookkeeping: per-load audit, changed windows, coverage gaps and one-night refresh.
+"""Load bookkeeping: per-load audit, changed windows and coverage gaps.
 
 The audit is derived from the feeds themselves (one row per endpoint and load
 day) and is append-only: a load's row never changes once written.
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classledger.config import DEFAULT, SchoolConfig
-from classledger.operators.merge import merge_on_hash
 from classledger.plans import raw
 
 AUDIT_COLS = ("endpoint", "fetch_day", "window_from", "window_to", "fetched", "distinct_ids", "dropped", "written")
@@ -101,35 +100,6 @@ def _as_date(d):
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
-def refresh_attendance(feed: DataFrame, as_of) -> DataFrame:
-    """Raw attendance after applying the load of ``as_of`` to the state built from all earlier loads."""
-    as_of = _as_date(as_of)
-    state = raw.land_attendance(feed.filter(F.col("fetch_day") < F.lit(as_of))).drop("month")
-    new = raw.attendance_load_rows(feed.filter(F.col("fetch_day") == F.lit(as_of)))
-    new = new.select(*state.columns)
-    return merge_on_hash(state, new, ["id", "attendance_date"])
-
-
-def refresh_timetable(feed: DataFrame, as_of) -> DataFrame:
-    as_of = _as_date(as_of)
-    state = raw.land_timetable(feed.filter(F.col("fetch_day") < F.lit(as_of))).drop("month")
-    new = raw.timetable_load_rows(feed.filter(F.col("fetch_day") == F.lit(as_of))).select(*state.columns)
-    return merge_on_hash(state, new, ["lesson_id", "lesson_date"])
-
-
-def refresh_marks(feed: DataFrame, as_of, cfg: SchoolConfig = DEFAULT) -> DataFrame:
-    """Raw current marks after replacing the date range covered by the load of ``as_of``."""
-    from classledger.operators.merge import replace_window
-
-    as_of = _as_date(as_of)
-    state = raw.land_marks_current(feed.filter(F.col("fetch_day") < F.lit(as_of)), cfg).drop("month")
-    rows = raw.mark_load_rows(feed.filter(F.col("fetch_day") == F.lit(as_of)))
-    oldest = rows.agg(F.min("mark_date")).first()[0]
-    back = cfg.deep_lookback_days if oldest is not None and oldest < as_of - dt.timedelta(days=cfg.daily_lookback_days) \
-        else cfg.daily_lookback_days
-    return replace_window(state, rows.select(*state.columns), "mark_date", as_of - dt.timedelta(days=back), as_of)
-
-
 def final_marks_window(payloads: DataFrame, d_from, d_to, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """Final marks of a backfill: the whole snapshot, filtered afterwards on the creation date."""
     return raw.land_marks_final(payloads, cfg).filter(F.col("created_date").between(F.lit(d_from), F.lit(d_to)))

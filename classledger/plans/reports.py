@@ -20,6 +20,7 @@ from classledger.functions.text import first_name, safe_file_name
 from classledger.functions.values import percent
 from classledger.operators.aggregates import ordered_list
 from classledger.plans.register import full_rule, latest_assessment
+from classledger.sources.tables import literal_table
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def daily_report_days(register: DataFrame, as_of=None) -> DataFrame:
     spark = register.sparkSession
     if days is not None:
         rows = [(d - dt.timedelta(days=1),) for d in days if 1 <= d.weekday() <= 5]
-        return spark.createDataFrame(rows, "report_day date")
+        return literal_table(spark, rows, "report_day date")
     span = register.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
     d = span.select(F.explode(F.sequence("lo", "hi")).alias("report_day"))
     return d.filter(is_school_day("report_day"))
@@ -96,7 +97,7 @@ def report_weeks(register: DataFrame, week_start=None) -> DataFrame:
     """Mondays of the weeks to report; without a list, every week between the first and last lesson."""
     weeks = _days(week_start)
     if weeks is not None:
-        return register.sparkSession.createDataFrame([(w,) for w in weeks], "week_start date")
+        return literal_table(register.sparkSession, [(w,) for w in weeks], "week_start date")
     span = register.agg(week_monday(F.min("report_date")).alias("lo"), week_monday(F.max("report_date")).alias("hi"))
     return span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week_start"))
 
@@ -148,7 +149,7 @@ def assessment_windows(latest: DataFrame, windows=None, cfg: SchoolConfig = DEFA
     """
     if windows is not None:
         spark = latest.sparkSession
-        w = spark.createDataFrame([tuple(_days(p)) for p in windows], "d_from date, d_to date")
+        w = literal_table(spark, [tuple(_days(p)) for p in windows], "d_from date, d_to date")
         # The window list is a handful of report runs, so it is broadcast.
         return latest.join(F.broadcast(w), F.col("report_date").between(F.col("d_from"), F.col("d_to")))
     start = F.lit(cfg.year_start)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from classledger.sources.tables import literal_table
 
 # Canonical fields per workbook and their accepted header spellings (already
 # normalised), in priority order: the first alias present in a file wins.
@@ -72,7 +73,7 @@ def alias_table(spark: SparkSession, aliases: dict = HEADER_ALIASES) -> DataFram
         for fld, names in fields.items()
         for rank, alias in enumerate(names)
     ]
-    return spark.createDataFrame(
+    return literal_table(spark, 
         rows, "workbook string, field string, alias string, alias_rank int, required boolean"
     )
 

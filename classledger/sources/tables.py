@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_TABLES = (
     "attendance_feed",
@@ -62,3 +63,23 @@ class Feeds:
     @property
     def roles(self) -> DataFrame:
         return self.table("staff_roles")
+
+
+def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small fixed table (code lists, parameters, run summaries) built inside the JVM.
+
+    ``spark.createDataFrame`` on a Python list gives a plan backed by a Python
+    RDD, so every job that reads it starts Python workers; this builds the rows
+    as literals instead, and the table stays a plain JVM plan.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct = _parse_datatype_string(schema)
+    fields = struct.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    items = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*items)))
