@@ -91,6 +91,9 @@ def teacher_weekly_digest(spark: SparkSession, root: str, week_start=None) -> Da
 
 
 def documents(s: School, as_of=None, week_start=None):
+    """Report documents and their detail rows; the default run (every report date in the data) is staged."""
+    if as_of is None and week_start is None:
+        return s.report_docs, s.report_rows
     r = s.lesson_register
     return rep.report_documents(
         r, reg.weekly_register_by_staff(r), s.assessment_lessons, reg.teacher_week_detail(r), reg.teacher_week_summary(r),

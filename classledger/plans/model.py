@@ -264,3 +264,26 @@ class School:
         from classledger.plans import reports as rep
 
         return rep.programme_recipients(self.active_roles)
+
+    @cached_property
+    def _documents(self) -> tuple[DataFrame, DataFrame]:
+        from classledger.plans import register as reg
+        from classledger.plans import reports as rep
+
+        r = self.lesson_register
+        return rep.report_documents(
+            r, reg.weekly_register_by_staff(r), self.assessment_lessons, reg.teacher_week_detail(r),
+            reg.teacher_week_summary(r), reg.unweighted_lessons(self.assessment_lessons), self.active_roles,
+            self.recipients, self.staff, self.programmes, None, None, self.cfg,
+        )
+
+    @layer
+    def report_docs(self) -> DataFrame:
+        """One row per report document due: kind, date, owner and header values."""
+        return self._documents[0]
+
+    @layer
+    def report_rows(self) -> DataFrame:
+        """Detail rows of every document, numbered in report order."""
+        return self._documents[1]
+
