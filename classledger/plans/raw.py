@@ -149,8 +149,13 @@ def attendance_load_rows(feed: DataFrame) -> DataFrame:
 
 
 def land_attendance(feed: DataFrame) -> DataFrame:
-    """Raw attendance: one row per (id, attendance_date) after all loads, with lineage and ``month``."""
-    out = fold_plain_loads(attendance_plain_rows(feed), ["id", "attendance_date"], ATTENDANCE_FIELDS,
+    """Raw attendance: one row per (id, attendance_date) after all loads, with lineage and ``month``.
+
+    The feed is hash-partitioned on ``id`` once; the first-row pick per load
+    and the fold per (id, date) both group on ``id`` and reuse that exchange.
+    """
+    by_id = feed.filter(F.col("id").isNotNull()).repartition("id")
+    out = fold_plain_loads(attendance_plain_rows(by_id), ["id", "attendance_date"], ATTENDANCE_FIELDS,
                            ATTENDANCE_RAW, ATTENDANCE_HASH, "attendance", "api")
     return out.withColumn("month", F.date_format("attendance_date", "yyyyMM"))
 
@@ -187,8 +192,12 @@ def timetable_load_rows(feed: DataFrame) -> DataFrame:
 
 
 def land_timetable(feed: DataFrame) -> DataFrame:
-    """Raw timetable: one row per (lesson_id, lesson_date); cancelled lessons are not removed."""
-    out = fold_plain_loads(timetable_plain_rows(feed), ["lesson_id", "lesson_date"], TIMETABLE_FIELDS,
+    """Raw timetable: one row per (lesson_id, lesson_date); cancelled lessons are not removed.
+
+    One exchange on ``lesson_id`` serves both the first-row pick and the fold.
+    """
+    by_lesson = feed.filter(F.col("lesson_id").isNotNull()).repartition("lesson_id")
+    out = fold_plain_loads(timetable_plain_rows(by_lesson), ["lesson_id", "lesson_date"], TIMETABLE_FIELDS,
                            TIMETABLE_RAW, TIMETABLE_HASH, "schedule", "api")
     return out.withColumn("month", F.date_format("lesson_date", "yyyyMM"))
 
