@@ -28,7 +28,7 @@ def lesson_register(spark: SparkSession, root: str, d_from=None, d_to=None) -> D
 
 
 def weekly_register_by_staff(spark: SparkSession, root: str) -> DataFrame:
-    return reg.weekly_register_by_staff(_school(spark, root).lesson_register)
+    return _school(spark, root).weekly_by_staff
 
 
 def incomplete_lessons(spark: SparkSession, root: str) -> DataFrame:
@@ -38,11 +38,11 @@ def incomplete_lessons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teacher_week_detail(spark: SparkSession, root: str) -> DataFrame:
-    return reg.teacher_week_detail(_school(spark, root).lesson_register)
+    return _school(spark, root).week_detail
 
 
 def teacher_week_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reg.teacher_week_summary(_school(spark, root).lesson_register)
+    return _school(spark, root).week_summary
 
 
 def assessment_lessons(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def assessment_lessons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unweighted_lessons(spark: SparkSession, root: str) -> DataFrame:
-    return reg.unweighted_lessons(_school(spark, root).assessment_lessons).select(
+    return _school(spark, root).unweighted.select(
         "report_date", "group_id", "lesson_date", "group_name", "programme_code", "staff_email")
 
 
@@ -74,20 +74,18 @@ def coordinator_assessment(spark: SparkSession, root: str, windows=None) -> Data
 
 def coordinator_weekly_attendance(spark: SparkSession, root: str) -> DataFrame:
     s = _school(spark, root)
-    return rep.coordinator_weekly_attendance(reg.weekly_register_by_staff(s.lesson_register), s.active_roles)
+    return rep.coordinator_weekly_attendance(s.weekly_by_staff, s.active_roles)
 
 
 def teacher_daily_digest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     s = _school(spark, root)
     r = s.lesson_register
-    return rep.teacher_daily_digest(r, reg.incomplete_lessons(r), reg.unweighted_lessons(s.assessment_lessons), as_of, s.cfg)
+    return rep.teacher_daily_digest(r, reg.incomplete_lessons(r), s.unweighted, as_of, s.cfg)
 
 
 def teacher_weekly_digest(spark: SparkSession, root: str, week_start=None) -> DataFrame:
     s = _school(spark, root)
-    r = s.lesson_register
-    return rep.teacher_weekly_digest(r, reg.unweighted_lessons(s.assessment_lessons), reg.teacher_week_detail(r),
-                                     reg.teacher_week_summary(r), week_start, s.cfg)
+    return rep.teacher_weekly_digest(s.lesson_register, s.unweighted, s.week_detail, s.week_summary, week_start, s.cfg)
 
 
 def documents(s: School, as_of=None, week_start=None):

@@ -44,11 +44,13 @@ def layer(fn):
 
 
 def dimension(fn):
-    """A cached roster or snapshot table.
+    """A cached roster or snapshot table kept as a plan.
 
     These stay the size of a school's rosters and code lists however large the
-    fact tables grow, so they are kept as plans: writing each one would cost a
-    job per table while saving nothing downstream.
+    fact tables grow, and each is read by one or two layers, so writing it would
+    cost a job while saving little. Dimensions that many layers read (subjects,
+    students, staff, teaching groups) are staged like the facts, so their
+    sheet parsing runs once per run instead of once per reader.
     """
     return cached_property(fn)
 
@@ -141,7 +143,7 @@ class School:
     def departments(self) -> DataFrame:
         return core.departments(self.raw_subjects, self.raw_staff_positions)
 
-    @dimension
+    @layer
     def subjects(self) -> DataFrame:
         return core.subjects(self.raw_subjects, self.departments)
 
@@ -149,11 +151,11 @@ class School:
     def work_forms(self) -> DataFrame:
         return core.work_forms(self.raw_work_forms)
 
-    @dimension
+    @layer
     def students(self) -> DataFrame:
         return core.students(self.raw_students)
 
-    @dimension
+    @layer
     def staff(self) -> DataFrame:
         return core.staff(self.raw_staff)
 
@@ -181,7 +183,7 @@ class School:
     def enrolments(self) -> DataFrame:
         return core.enrolments(self.raw_students, self.students, self.classes, self.cfg)
 
-    @dimension
+    @layer
     def teaching_groups(self) -> DataFrame:
         return core.teaching_groups(self.raw_timetable, self.subjects)
 
@@ -253,28 +255,50 @@ class School:
             self.lessons, self.timetable, self.lesson_staff, self.staff, self.programmes, self.cfg,
         )
 
-    @dimension
+    @layer
     def active_roles(self) -> DataFrame:
         from classledger.plans import reports as rep
 
         return rep.active_roles(self.roles, self.staff, self.programmes)
 
-    @dimension
+    @layer
     def recipients(self) -> DataFrame:
         from classledger.plans import reports as rep
 
         return rep.programme_recipients(self.active_roles)
 
+    @layer
+    def weekly_by_staff(self) -> DataFrame:
+        from classledger.plans import register as reg
+
+        return reg.weekly_register_by_staff(self.lesson_register)
+
+    @layer
+    def week_detail(self) -> DataFrame:
+        from classledger.plans import register as reg
+
+        return reg.teacher_week_detail(self.lesson_register)
+
+    @layer
+    def week_summary(self) -> DataFrame:
+        from classledger.plans import register as reg
+
+        return reg.teacher_week_summary(self.lesson_register)
+
+    @layer
+    def unweighted(self) -> DataFrame:
+        from classledger.plans import register as reg
+
+        return reg.unweighted_lessons(self.assessment_lessons)
+
     @cached_property
     def _documents(self) -> tuple[DataFrame, DataFrame]:
-        from classledger.plans import register as reg
         from classledger.plans import reports as rep
 
-        r = self.lesson_register
         return rep.report_documents(
-            r, reg.weekly_register_by_staff(r), self.assessment_lessons, reg.teacher_week_detail(r),
-            reg.teacher_week_summary(r), reg.unweighted_lessons(self.assessment_lessons), self.active_roles,
-            self.recipients, self.staff, self.programmes, None, None, self.cfg,
+            self.lesson_register, self.weekly_by_staff, self.assessment_lessons, self.week_detail,
+            self.week_summary, self.unweighted, self.active_roles, self.recipients, self.staff, self.programmes,
+            None, None, self.cfg,
         )
 
     @layer

@@ -23,14 +23,14 @@ from classledger.plans.register import full_rule, latest_assessment
 from classledger.sources.tables import literal_table
 
 
-def _one(df: DataFrame) -> DataFrame:
-    """Tag a one-row table so it can be joined to any table on a constant key."""
-    return df.withColumn("_one", F.lit(1))
+def _scalar(df: DataFrame):
+    """The value of a one-row, one-column aggregate, read on the driver and used as a literal."""
+    row = df.first()
+    return None if row is None else row[0]
 
 
-def _attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table to every row (a broadcast join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(_one(scalars)), "_one").drop("_one")
+def _strings(values) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
 def _days(d) -> list:
@@ -63,14 +63,15 @@ def programme_recipients(active: DataFrame) -> DataFrame:
     order = [(~F.col("is_primary")).alias("p"), F.coalesce("staff_name", F.lit("")), F.col("staff_email")]
     item = F.struct(F.col("staff_email").alias("email"), F.col("staff_name").alias("name"), F.col("is_primary").alias("primary"))
     lists = ordered_list(coord, ["programme_code"], order, item, "_c")
-    director = active.filter(F.col("role") == "director").agg(F.collect_list("staff_email").alias("cc_list"))
+    # At most one director is open (assign_roles keeps the first), so the copy list is one address.
+    directors = sorted(r[0] for r in active.filter(F.col("role") == "director").select("staff_email").collect()
+                       if r[0] is not None)
     names = F.transform("_c", lambda x: x["name"])
     first_primary = F.get(F.filter("_c", lambda x: x["primary"]), 0)["name"]
-    out = _attach(lists, director)
-    return out.select(
+    return lists.select(
         "programme_code",
         F.transform("_c", lambda x: x["email"]).alias("to_list"),
-        F.coalesce(F.slice("cc_list", 1, 1), F.array().cast("array<string>")).alias("cc_list"),
+        _strings(directors[:1]).alias("cc_list"),
         F.coalesce(first_primary, F.array_join(names, ", ")).alias("header_name"),
         first_name(F.coalesce(F.get("_c", 0)["name"], F.lit(""))).alias("greeting_name"),
     )
@@ -116,8 +117,9 @@ def attendance_detail_order() -> list:
 def coordinator_daily_attendance(register: DataFrame, active: DataFrame, as_of=None) -> DataFrame:
     """Per programme with a coordinator and report day, even with no lessons: counts, percent and detail."""
     days = daily_report_days(register, as_of)
-    progs = coordinator_programmes(active).agg(F.collect_set("programme_code").alias("_p"))
-    base = _attach(days, progs).select("report_day", F.explode("_p").alias("programme_code"))
+    # Programmes with a coordinator: a handful, bounded by the programme list.
+    progs = sorted(r[0] for r in coordinator_programmes(active).collect() if r[0] is not None)
+    base = days.select("report_day", F.explode(_strings(progs)).alias("programme_code"))
     r = register.withColumnRenamed("report_date", "report_day")
     counts = r.groupBy("report_day", "programme_code").agg(
         F.count(F.lit(1)).alias("lessons_all"), F.count_if(full_rule()).alias("lessons_unregistered"))
@@ -155,10 +157,10 @@ def assessment_windows(latest: DataFrame, windows=None, cfg: SchoolConfig = DEFA
     start = F.lit(cfg.year_start)
     daily = latest.filter(is_school_day("report_date")).withColumns(
         {"d_from": F.col("report_date"), "d_to": F.col("report_date")})
-    last = latest.agg(_friday_on_or_after(F.max("report_date")).alias("_last"))
-    weekly = _attach(latest.filter(F.col("report_date") >= start), last).withColumn(
-        "d_to", F.explode(F.sequence(_friday_on_or_after(F.col("report_date")), F.col("_last"), F.expr("interval 7 days")))
-    ).withColumn("d_from", start).drop("_last")
+    last = F.lit(_scalar(latest.agg(_friday_on_or_after(F.max("report_date"))))).cast("date")
+    weekly = latest.filter(F.col("report_date") >= start).withColumn(
+        "d_to", F.explode(F.sequence(_friday_on_or_after(F.col("report_date")), last, F.expr("interval 7 days")))
+    ).withColumn("d_from", start)
     return daily.unionByName(weekly)
 
 
@@ -246,12 +248,12 @@ def teacher_weekly_digest(register: DataFrame, unweighted: DataFrame, detail: Da
         week_monday("report_date").alias("week_start"), "staff_email").distinct()
     u = unweighted.filter(F.col("staff_email").isNotNull() & (F.col("lesson_date") >= F.lit(cfg.year_start))).select(
         "staff_email", "lesson_date", "group_name")
-    last = weeks.agg(F.max("week_start").alias("_last"))
+    last = F.lit(_scalar(weeks.agg(F.max("week_start")))).cast("date")
     # Each unweighted lesson belongs to every later weekly report, so it is
     # expanded over those weeks directly instead of being joined to them.
-    u_weeks = _attach(u, last).withColumn(
-        "week_start", F.explode(F.sequence(_monday_covering(F.col("lesson_date")), F.col("_last"), F.expr("interval 7 days")))
-    ).drop("_last").join(weeks, "week_start", "left_semi")
+    u_weeks = u.withColumn(
+        "week_start", F.explode(F.sequence(_monday_covering(F.col("lesson_date")), last, F.expr("interval 7 days")))
+    ).join(weeks, "week_start", "left_semi")
     keys = ["week_start", "staff_email"]
     people = taught.join(weeks, "week_start", "left_semi").unionByName(u_weeks.select(*keys)).distinct()
     inc = ordered_list(
@@ -382,10 +384,10 @@ def report_documents(register: DataFrame, by_staff: DataFrame, assessment: DataF
                          [F.col("report_date"), F.col("lesson_start"), F.coalesce("group_name", F.lit(""))],
                          F.coalesce("group_name", F.lit("")), F.col("programme_name"),
                          F.date_format("report_date", "yyyy-MM-dd"), hhmm_span("lesson_start", "lesson_finish")))
-    last = weeks.agg(F.max("week_start").alias("_last"))
+    last = F.lit(_scalar(weeks.agg(F.max("week_start")))).cast("date")
     u = unweighted.filter(F.col("staff_email").isNotNull() & (F.col("lesson_date") >= F.lit(cfg.year_start)))
-    u_weeks = _attach(u, last).withColumn(
-        "week_start", F.explode(F.sequence(_monday_covering(F.col("lesson_date")), F.col("_last"), F.expr("interval 7 days")))
+    u_weeks = u.withColumn(
+        "week_start", F.explode(F.sequence(_monday_covering(F.col("lesson_date")), last, F.expr("interval 7 days")))
     ).join(weeks, "week_start", "left_semi")
     rows.append(_doc_row(u_weeks, "teacher_weekly_assessment", fri("week_start"), F.col("staff_email"),
                          [F.col("lesson_date"), F.coalesce("group_name", F.lit(""))],
