@@ -390,7 +390,7 @@ STUDENT_COLS = ("student_id", "first_name", "last_name", "gender", "dob", "email
 def land_students(sheets: DataFrame, src_day="2026-03-02", hmap: DataFrame | None = None) -> DataFrame:
     """Raw students: one row per integer id; the row with the highest row_no wins."""
     rows = student_rows(sheets, hmap).filter(F.col("student_id").isNotNull())
-    w = Window.partitionBy("student_id").orderBy(F.col("file_name").desc(), F.col("row_no").desc())
+    w = Window.partitionBy("student_id").orderBy(F.col("row_no").desc(), F.col("file_name").desc())
     best = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     best = best.withColumn("raw_json", F.to_json(F.col("cells")))
     return _sheet_lineage(best, "students", src_day, ("raw_json",)).select(
@@ -415,7 +415,8 @@ def staff_rows(sheets: DataFrame, hmap: DataFrame | None = None) -> DataFrame:
 
 
 def _sheet_order() -> Column:
-    return F.struct(F.col("file_name"), F.col("row_no"))
+    """Row order of merged sheet rows: row number, then file name when several files are combined."""
+    return F.struct(F.col("row_no"), F.col("file_name"))
 
 
 def land_staff(sheets: DataFrame, src_day="2026-03-02", hmap: DataFrame | None = None) -> DataFrame:
@@ -543,7 +544,7 @@ def match_short_name(classes: DataFrame, staff: DataFrame, short_col: str = "hom
 def land_classes(sheets: DataFrame, staff: DataFrame, src_day="2026-03-02", hmap: DataFrame | None = None) -> DataFrame:
     """Raw classes: one row per title (last row wins) with the homeroom teacher matched to staff."""
     rows = class_rows(sheets, hmap).filter(F.col("title").isNotNull())
-    w = Window.partitionBy("title").orderBy(F.col("file_name").desc(), F.col("row_no").desc())
+    w = Window.partitionBy("title").orderBy(F.col("row_no").desc(), F.col("file_name").desc())
     best = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     m = match_short_name(best, staff).withColumn("raw_json", F.to_json(F.col("cells")))
     return _sheet_lineage(m, "classes", src_day, ("raw_json",)).select(
