@@ -66,7 +66,7 @@ def load_audit(attendance_feed: DataFrame, mark_feed: DataFrame, timetable_feed:
     out = out.unionByName(_audit(timetable_feed, "schedule", F.col("lesson_date"), "lesson_id", tt))
     if payloads is not None:
         items = raw.final_mark_items(payloads, cfg)
-        fm = raw.first_per_id(items, ["fetch_day"], "id", [F.col("fetched_at"), F.col("pos")]).filter(
+        fm = raw.first_per_id(items, ["fetch_day"], "id", [F.col("fetched_at"), F.col("pos"), F.col("item_text")]).filter(
             F.col("created").isNotNull())
         fm = fm.withColumn("source_hash", F.sha2(F.col("item_text"), 256))
         fm = _changed_flags(fm, ["id", "created_date"])

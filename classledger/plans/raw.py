@@ -273,7 +273,7 @@ def final_mark_items(payloads: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFr
 def land_marks_final(payloads: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """Raw final marks: one row per (id, created_date); items whose ``created`` does not parse drop."""
     items = final_mark_items(payloads, cfg)
-    first = first_per_id(items, ["fetch_day"], "id", [F.col("fetched_at"), F.col("pos")])
+    first = first_per_id(items, ["fetch_day"], "id", [F.col("fetched_at"), F.col("pos"), F.col("item_text")])
     kept = first.filter(F.col("created").isNotNull())
     rows = kept.withColumns({
         "src_day": F.col("fetch_day"),
@@ -346,7 +346,8 @@ def land_work_forms(payloads: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFra
         parse_ts(field("item", "form_deleted", "string"), cfg.zone).alias("form_deleted"),
         item_json("item").alias("item_text"),
     ).filter(F.col("id_form").isNotNull())
-    order = F.struct(F.col("fetch_day"), F.col("department"), F.col("pos"))
+    # A repeated response of one department and day is ordered by fetch time, then content.
+    order = F.struct(F.col("fetch_day"), F.col("department"), F.col("pos"), F.col("fetched_at"), F.col("item_text"))
     return snapshot_fold(items, "id_form", WORK_FORM_FIELDS, order, "work_forms")
 
 
