@@ -121,9 +121,12 @@ def header_map(sheet_rows: DataFrame, aliases: dict = HEADER_ALIASES) -> DataFra
 
 
 def missing_required(hmap: DataFrame, workbook: str) -> list[str]:
-    """Names of the workbook's files that lack a required field (a bounded list)."""
+    """Names of the workbook's files that lack a required field, for the error a loader raises.
+
+    The list has at most one entry per workbook file, so it is read on the driver.
+    """
     bad = hmap.filter((F.col("workbook") == workbook) & ~F.col("ok")).select("file_name").distinct()
-    return sorted(r.file_name for r in bad.limit(1000).collect())
+    return sorted(r.file_name for r in bad.collect())
 
 
 def sheet_records(sheet_rows: DataFrame, workbook: str, hmap: DataFrame | None = None,
