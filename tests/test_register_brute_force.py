@@ -98,3 +98,79 @@ def test_assessment_lessons_match_python(school):
            for r in school.assessment_lessons.collect()}
     assert len(want) > 0
     assert got == want
+
+
+def pct(n, d):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return Decimal(0).quantize(Decimal("0.1")) if not d else (Decimal(100 * n) / Decimal(d)).quantize(
+        Decimal("0.1"), rounding=ROUND_HALF_UP)
+
+
+def monday(d):
+    return d - dt.timedelta(days=d.weekday())
+
+
+def test_weekly_register_and_summary_match_python(school):
+    reg = [r for r in school.lesson_register.collect() if r.report_date.weekday() <= 4]
+    groups = defaultdict(list)
+    for r in reg:
+        groups[(monday(r.report_date), r.programme_code, r.staff_email)].append(r)
+    want = {}
+    for k, rows in groups.items():
+        unmarked = sum(1 for r in rows if r.cnt_unmarked > 0)
+        want[k] = (len(rows), unmarked, pct(unmarked, len(rows)))
+    got = {(r.week_start, r.programme_code, r.staff_email): (r.lessons_total_week, r.lessons_unmarked_week,
+                                                            r.percent_unmarked)
+           for r in school.weekly_by_staff.collect()}
+    assert got == want
+    per_teacher = defaultdict(lambda: [0, 0])
+    for r in reg:
+        if r.staff_email is not None:
+            k = (monday(r.report_date), r.staff_email)
+            per_teacher[k][0] += 1
+            per_teacher[k][1] += int(r.cnt_unmarked > 0 or r.events_total < r.students_expected)
+    got = {(r.week_start, r.staff_email): (r.lessons_total_week, r.lessons_bad_week, r.lessons_registered_week)
+           for r in school.week_summary.collect()}
+    assert got == {k: (t, b, t - b) for k, (t, b) in per_teacher.items()}
+
+
+def test_coordinator_reports_match_python(school):
+    from classledger.plans import reports as rep
+
+    coordinated = {r.programme_code for r in school.active_roles.collect() if r.role == "coordinator"}
+    reg = school.lesson_register.collect()
+    lo, hi = min(r.report_date for r in reg), max(r.report_date for r in reg)
+    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    want = {}
+    for day in (d for d in days if d.weekday() <= 4):
+        for p in coordinated:
+            rows = [r for r in reg if r.report_date == day and r.programme_code == p]
+            bad = [r for r in rows if r.cnt_unmarked > 0 or r.events_total < r.students_expected]
+
+            def item(r):
+                span = "" if r.lesson_start is None or r.lesson_finish is None else \
+                    f"{r.lesson_start[:5]}-{r.lesson_finish[:5]}"
+                return (r.staff_name or "", span, r.group_name or "")
+            detail = [" | ".join(t) for t in sorted(item(r) for r in bad)]
+            want[(day, p)] = (len(rows), len(rows) - len(bad), len(bad), pct(len(bad), len(rows)), detail)
+    got = {(r.report_day, r.programme_code): (r.lessons_all, r.lessons_registered, r.lessons_unregistered,
+                                              r.percent_unregistered, list(r.detail))
+           for r in rep.coordinator_daily_attendance(school.lesson_register, school.active_roles).collect()}
+    assert got == want
+    weekly = defaultdict(list)
+    for r in school.weekly_by_staff.collect():
+        if r.programme_code in coordinated:
+            weekly[(r.week_start, r.programme_code)].append(r)
+    want = {}
+    for k, rows in weekly.items():
+        total = sum(r.lessons_total_week for r in rows)
+        unmarked = sum(r.lessons_unmarked_week for r in rows)
+        listed = sorted((r for r in rows if r.lessons_unmarked_week > 0),
+                        key=lambda r: (-r.percent_unmarked, r.staff_name or ""))
+        want[k] = (total, unmarked, pct(unmarked, total),
+                   [f"{r.staff_name or ''} | {r.lessons_unmarked_week} | {r.lessons_total_week} | {r.percent_unmarked}"
+                    for r in listed])
+    got = {(r.week_start, r.programme_code): (r.lessons_total, r.lessons_unmarked, r.percent_unmarked, list(r.teachers))
+           for r in rep.coordinator_weekly_attendance(school.weekly_by_staff, school.active_roles).collect()}
+    assert got == want
