@@ -174,3 +174,59 @@ def test_coordinator_reports_match_python(school):
     got = {(r.week_start, r.programme_code): (r.lessons_total, r.lessons_unmarked, r.percent_unmarked, list(r.teachers))
            for r in rep.coordinator_weekly_attendance(school.weekly_by_staff, school.active_roles).collect()}
     assert got == want
+
+
+def test_coordinator_assessment_matches_python(school):
+    from classledger.plans import reports as rep
+
+    coordinated = {r.programme_code for r in school.active_roles.collect() if r.role == "coordinator"}
+    rows = school.assessment_lessons.collect()
+    latest_day = defaultdict(lambda: dt.date.min)
+    for r in rows:
+        latest_day[(r.group_id, r.lesson_date)] = max(latest_day[(r.group_id, r.lesson_date)], r.report_date)
+    latest = [r for r in rows if r.report_date == latest_day[(r.group_id, r.lesson_date)]]
+    days = sorted({r.report_date for r in latest})
+    windows = [(days[len(days) // 2], days[len(days) // 2]), (dt.date(2025, 9, 1), days[-1]),
+               (dt.date(2025, 9, 1), days[len(days) // 3])]
+    want = {}
+    for lo, hi in windows:
+        for p in coordinated:
+            inside = [r for r in latest if lo <= r.report_date <= hi and r.programme_code == p]
+            unw = [r for r in inside if r.has_unweighted]
+            if not unw:
+                continue
+            detail = [f"{a} | {b} | {c}" for a, b, c in sorted(
+                (r.staff_name or "", r.lesson_date.isoformat(), r.group_name or "") for r in unw)]
+            want[(lo, hi, p)] = (len(inside), len(unw), len(inside) - len(unw), detail)
+    got = {(r.d_from, r.d_to, r.programme_code): (r.lessons_all, r.lessons_unweighted, r.lessons_weighted, list(r.detail))
+           for r in rep.coordinator_assessment(school.assessment_lessons, school.active_roles, windows).collect()}
+    assert got == want
+
+
+def test_teacher_daily_digest_matches_python(school):
+    from classledger.plans import register as reg
+    from classledger.plans import reports as rep
+
+    register = school.lesson_register.collect()
+    unweighted = school.unweighted.collect()
+    lo, hi = min(r.report_date for r in register), max(r.report_date for r in register)
+    want = {}
+    for day in (lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)):
+        if day.weekday() > 4:
+            continue
+        for email in {r.staff_email for r in register if r.report_date == day and r.staff_email is not None}:
+            # A lesson with no start time sorts first.
+            inc = sorted(((r.lesson_start, r.group_name or "", r.lesson_finish) for r in register
+                          if r.report_date == day and r.staff_email == email
+                          and (r.cnt_unmarked > 0 or r.events_total < r.students_expected)),
+                         key=lambda t: (t[0] is not None, t[0] or "", t[1]))
+            inc = [f"{'' if s is None or f is None else s[:5] + '-' + f[:5]} | {g}" for s, g, f in inc]
+            unw = sorted((u.lesson_date, u.group_name or "") for u in unweighted
+                         if u.staff_email == email and dt.date(2025, 9, 1) <= u.lesson_date <= day)
+            unw = [f"{d.isoformat()} | {g}" for d, g in unw]
+            if inc or unw:
+                want[(day, email)] = (inc, unw)
+    r = school.lesson_register
+    got = {(x.report_day, x.staff_email): (list(x.incomplete), list(x.unweighted))
+           for x in rep.teacher_daily_digest(r, reg.incomplete_lessons(r), school.unweighted).collect()}
+    assert got == want
