@@ -49,7 +49,8 @@ def marks_written(rows: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
         "_prev_cover", F.lag("fetch_day").over(Window.partitionBy("mark_date").orderBy("fetch_day")))
     w = Window.partitionBy("id", "mark_date").orderBy("fetch_day")
     r = rows.withColumns({"_prev_day": F.lag("fetch_day").over(w), "_prev_hash": F.lag("source_hash").over(w)})
-    r = r.join(prev_cover, ["mark_date", "fetch_day"], "left")
+    # One row per load and covered day (at most 91 per load): broadcast, so marks are not shuffled by date.
+    r = r.join(F.broadcast(prev_cover), ["mark_date", "fetch_day"], "left")
     deleted_between = F.col("_prev_cover").isNotNull() & (F.col("_prev_cover") > F.col("_prev_day"))
     written = F.col("_prev_day").isNull() | (F.col("_prev_hash") != F.col("source_hash")) | deleted_between
     return r.withColumn("_written", written)

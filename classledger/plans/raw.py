@@ -235,7 +235,8 @@ def land_marks_current(feed: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFram
     covered = windows.select(
         F.explode(F.sequence("cover_from", "cover_to")).alias("mark_date"), "fetch_day"
     ).groupBy("mark_date").agg(F.max("fetch_day").alias("_last_cover"))
-    alive = rows.join(covered, "mark_date", "left").filter(
+    # One row per calendar day: broadcast, so marks are never shuffled by date.
+    alive = rows.join(F.broadcast(covered), "mark_date", "left").filter(
         F.col("_last_cover").isNull() | (F.col("_last_cover") <= F.col("fetch_day"))
     )
     w = Window.partitionBy("id", "mark_date").orderBy(F.col("fetch_day").desc())
