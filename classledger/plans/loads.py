@@ -23,6 +23,10 @@ def _changed_flags(rows: DataFrame, keys) -> DataFrame:
     return rows.withColumn("_written", prev.isNull() | (prev != F.col("source_hash")))
 
 
+def _content_flags(rows: DataFrame, keys, fields) -> DataFrame:
+    return raw.content_changed(rows, keys, fields, "_written")
+
+
 def _audit(feed: DataFrame, endpoint: str, date_expr, id_col: str, landed: DataFrame) -> DataFrame:
     base = feed.groupBy("fetch_day").agg(
         F.min(date_expr).alias("window_from"), F.max(date_expr).alias("window_to"),
@@ -48,22 +52,23 @@ def marks_written(rows: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     prev_cover = covered.withColumn(
         "_prev_cover", F.lag("fetch_day").over(Window.partitionBy("mark_date").orderBy("fetch_day")))
     w = Window.partitionBy("id", "mark_date").orderBy("fetch_day")
-    r = rows.withColumns({"_prev_day": F.lag("fetch_day").over(w), "_prev_hash": F.lag("source_hash").over(w)})
+    content = F.struct(*[F.col(c) for c in raw.MARK_FIELDS])
+    r = rows.withColumns({"_prev_day": F.lag("fetch_day").over(w), "_prev": F.lag(content).over(w)})
     # One row per load and covered day (at most 91 per load): broadcast, so marks are not shuffled by date.
     r = r.join(F.broadcast(prev_cover), ["mark_date", "fetch_day"], "left")
     deleted_between = F.col("_prev_cover").isNotNull() & (F.col("_prev_cover") > F.col("_prev_day"))
-    written = F.col("_prev_day").isNull() | (F.col("_prev_hash") != F.col("source_hash")) | deleted_between
+    written = F.col("_prev_day").isNull() | ~F.col("_prev").eqNullSafe(content) | deleted_between
     return r.withColumn("_written", written)
 
 
 def load_audit(attendance_feed: DataFrame, mark_feed: DataFrame, timetable_feed: DataFrame,
                payloads: DataFrame | None = None, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """One row per endpoint and load: window covered, rows fetched, distinct ids, dropped and written."""
-    att = _changed_flags(raw.attendance_load_rows(attendance_feed), ["id", "attendance_date"])
+    att = _content_flags(raw.attendance_plain_rows(attendance_feed), ["id", "attendance_date"], raw.ATTENDANCE_FIELDS)
     out = _audit(attendance_feed, "attendance", F.coalesce("attendance_date", "date"), "id", att)
-    mk = marks_written(raw.mark_load_rows(mark_feed), cfg)
+    mk = marks_written(raw.mark_plain_rows(mark_feed), cfg)
     out = out.unionByName(_audit(mark_feed, "marks_current", F.col("date"), "id", mk))
-    tt = _changed_flags(raw.timetable_load_rows(timetable_feed), ["lesson_id", "lesson_date"])
+    tt = _content_flags(raw.timetable_plain_rows(timetable_feed), ["lesson_id", "lesson_date"], raw.TIMETABLE_FIELDS)
     out = out.unionByName(_audit(timetable_feed, "schedule", F.col("lesson_date"), "lesson_id", tt))
     if payloads is not None:
         items = raw.final_mark_items(payloads, cfg)

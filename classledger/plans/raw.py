@@ -96,6 +96,18 @@ def fold_loads(rows: DataFrame, keys, fields, order_col: str = "fetch_day") -> D
                       *[F.col(f"_l.{c}").alias(c) for c in LINEAGE])
 
 
+def content_changed(rows: DataFrame, keys, fields, out: str = "_changed", order_col: str = "fetch_day") -> DataFrame:
+    """Flag each load row whose content differs from the previous load of its key (first loads included).
+
+    NULLs compare equal; maps compare as their JSON text, as the payload hash does.
+    """
+    types = dict(rows.dtypes)
+    comparable = F.struct(*[F.to_json(F.col(c)) if types[c].startswith("map") else F.col(c) for c in fields])
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    return rows.withColumn("_cmp", comparable).withColumn(
+        out, ~F.lag("_cmp").over(w).eqNullSafe(F.col("_cmp"))).drop("_cmp")
+
+
 def fold_plain_loads(rows: DataFrame, keys, fields, raw_cols, hash_cols, endpoint: str, source_system: str,
                      order_col: str = "fetch_day") -> DataFrame:
     """Land every load of a keyed feed at once: same result as applying them in order with a hash merge.
@@ -110,11 +122,7 @@ def fold_plain_loads(rows: DataFrame, keys, fields, raw_cols, hash_cols, endpoin
     """
     keys, fields = list(keys), list(fields)
     extra = [c for c in raw_cols if c not in keys and c not in fields]
-    types = dict(rows.dtypes)
-    comparable = F.struct(*[F.to_json(F.col(c)) if types[c].startswith("map") else F.col(c) for c in fields])
-    w = Window.partitionBy(*keys).orderBy(order_col)
-    marked = rows.select(*keys, order_col, *fields, *extra).withColumn("_cmp", comparable)
-    marked = marked.withColumn("_changed", ~F.lag("_cmp").over(w).eqNullSafe(F.col("_cmp")))
+    marked = content_changed(rows.select(*keys, order_col, *fields, *extra), keys, fields, "_changed", order_col)
     agg = marked.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(order_col)).alias("_c"),
         F.max_by(F.struct(F.col(order_col).alias("_day"), *[F.col(c) for c in extra]),
@@ -204,10 +212,15 @@ def land_timetable(feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- current marks
 
-def mark_load_rows(feed: DataFrame) -> DataFrame:
+def mark_plain_rows(feed: DataFrame) -> DataFrame:
+    """Per load: NULL ids drop, each id keeps its first row by position; rows with no date drop."""
     first = first_per_id(feed, ["fetch_day"], "id", feed_order(feed))
-    rows = first.withColumnRenamed("date", "mark_date").filter(F.col("mark_date").isNotNull())
-    return with_lineage(rows, "marks_current", "api", ("id", "mark_date") + MARK_FIELDS, ("id", "mark_date") + MARK_FIELDS)
+    return first.withColumnRenamed("date", "mark_date").filter(F.col("mark_date").isNotNull())
+
+
+def mark_load_rows(feed: DataFrame) -> DataFrame:
+    return with_lineage(mark_plain_rows(feed), "marks_current", "api", ("id", "mark_date") + MARK_FIELDS,
+                        ("id", "mark_date") + MARK_FIELDS)
 
 
 def mark_load_windows(rows: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
