@@ -230,3 +230,33 @@ def test_teacher_daily_digest_matches_python(school):
     got = {(x.report_day, x.staff_email): (list(x.incomplete), list(x.unweighted))
            for x in rep.teacher_daily_digest(r, reg.incomplete_lessons(r), school.unweighted).collect()}
     assert got == want
+
+
+def test_report_pages_round_trip(school):
+    from classledger.plans import reports as rep
+
+    docs, rows = school.report_docs, school.report_rows
+    pages = defaultdict(list)
+    for p in rep.report_pages(docs, rows, school.cfg).collect():
+        pages[(p.report_key, p.report_date, p.owner)].append(p)
+    assert set(pages) == {(d.report_key, d.report_date, d.owner) for d in docs.collect()}
+    listed = defaultdict(list)
+    for r in rows.collect():
+        listed[(r.report_key, r.report_date, r.owner)].append(r)
+    for doc, ps in pages.items():
+        ps.sort(key=lambda p: p.page_no)
+        weekly_teacher = doc[0] == "teacher_weekly_attendance"
+        with_a = doc[0] in ("coordinator_weekly_attendance", "teacher_weekly_attendance")
+        size, prefix = (26, "predmet_") if weekly_teacher else (30, "teacher_")
+        want = [(r.label, r.a if with_a else None, r.b, r.c) for r in sorted(listed[doc], key=lambda r: r.rn)]
+        assert [p.page_no for p in ps] == list(range(1, len(ps) + 1))
+        assert {p.page_count for p in ps} == {max(1, -(-len(want) // size))}
+        got = []
+        for p in ps:
+            for i in range(1, size + 1):
+                label = p.slots[f"{prefix}{i}"]
+                if label is not None:
+                    got.append((label, p.slots.get(f"A{i}"), p.slots[f"B{i}"], p.slots[f"C{i}"]))
+                else:
+                    assert p.slots[f"B{i}"] is None and p.slots[f"C{i}"] is None
+        assert got == want
