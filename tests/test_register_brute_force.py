@@ -260,3 +260,40 @@ def test_report_pages_round_trip(school):
                 else:
                     assert p.slots[f"B{i}"] is None and p.slots[f"C{i}"] is None
         assert got == want
+
+
+def test_teacher_weekly_digest_matches_python(school):
+    from classledger.plans import reports as rep
+
+    register = school.lesson_register.collect()
+    unweighted = school.unweighted.collect()
+    detail = school.week_detail.collect()
+    summary = {(r.week_start, r.staff_email): r for r in school.week_summary.collect()}
+    mondays = sorted({monday(r.report_date) for r in register})
+    weeks = [mondays[len(mondays) // 2], mondays[-1]]
+    want = {}
+    for w in weeks:
+        friday = w + dt.timedelta(days=4)
+        people = {r.staff_email for r in register if r.staff_email is not None and monday(r.report_date) == w}
+        people |= {u.staff_email for u in unweighted
+                   if u.staff_email is not None and dt.date(2025, 9, 1) <= u.lesson_date <= friday}
+        for email in people:
+            inc = sorted(((d.report_date, d.lesson_start, d.group_name or "", d.lesson_finish) for d in detail
+                          if d.week_start == w and d.staff_email == email),
+                         key=lambda t: (t[0], t[1] is not None, t[1] or "", t[2]))
+            inc = [f"{d.isoformat()} | {'' if s is None or f is None else s[:5] + '-' + f[:5]} | {g}"
+                   for d, s, g, f in inc]
+            unw = sorted((u.lesson_date, u.group_name or "") for u in unweighted
+                         if u.staff_email == email and dt.date(2025, 9, 1) <= u.lesson_date <= friday)
+            unw = [f"{d.isoformat()} | {g}" for d, g in unw]
+            if not inc and not unw:
+                continue
+            s = summary.get((w, email))
+            total, bad = (s.lessons_total_week, s.lessons_bad_week) if s else (0, 0)
+            want[(w, email)] = (total, bad, total - bad, inc, unw)
+    got = {(r.week_start, r.staff_email): (r.lessons_total, r.lessons_bad, r.lessons_registered, list(r.incomplete),
+                                           list(r.unweighted))
+           for r in rep.teacher_weekly_digest(school.lesson_register, school.unweighted, school.week_detail,
+                                              school.week_summary, weeks).collect()}
+    assert len(want) > 0
+    assert got == want
