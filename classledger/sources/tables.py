@@ -69,17 +69,17 @@ def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A small fixed table (code lists, parameters, run summaries) built inside the JVM.
 
     ``spark.createDataFrame`` on a Python list gives a plan backed by a Python
-    RDD, so every job that reads it starts Python workers; this builds the rows
-    as literals instead, and the table stays a plain JVM plan.
+    RDD, so every job that reads it starts Python workers. Here the rows travel
+    as one JSON literal parsed by ``from_json``, so the table is a plain JVM
+    plan and costs a handful of calls to build whatever its size.
     """
+    import json
+
     from pyspark.sql.types import _parse_datatype_string
 
     struct = _parse_datatype_string(schema)
-    fields = struct.fields
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    items = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-        for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*items)))
+    names = [f.name for f in struct.fields]
+    text = json.dumps([dict(zip(names, row)) for row in rows], default=str, ensure_ascii=False)
+    parsed = F.from_json(F.lit(text), f"array<{struct.simpleString()}>")
+    return spark.range(1).select(F.inline(parsed)).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
