@@ -3,13 +3,13 @@
 :class:`School` wires the raw, core, interval and report builders together
 over a set of feeds. Each layer table is built the first time something needs
 it. With a stage folder (the default for jobs) every table that grows with the
-facts is written there as Parquet and read back, exactly as the nightly warehouse keeps its raw and core
-tables: later plans start from a scan with column pruning and filter pushdown,
-the lineage is cut (a lost executor re-reads files instead of recomputing the
-chain of loaders), and no plan grows into the whole warehouse. Without a stage
-folder the layers stay lazy, which suits small tests and ``explain``.
+facts, and every dimension many layers read, is written there as Parquet and
+read back, as the nightly warehouse keeps its raw and core tables: later plans
+start from a scan with column pruning and filter pushdown, the lineage is cut
+(a lost executor re-reads files instead of recomputing the chain of loaders),
+and no plan grows into the whole warehouse. Without a stage folder the layers
+stay lazy, which suits small tests and ``explain``.
 """
-
 from __future__ import annotations
 
 from functools import cached_property, wraps
