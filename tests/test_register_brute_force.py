@@ -297,3 +297,22 @@ def test_teacher_weekly_digest_matches_python(school):
                                               school.week_summary, weeks).collect()}
     assert len(want) > 0
     assert got == want
+
+
+def test_reference_violations_match_python(school):
+    from classledger.jobs.core import reference_violations
+
+    def missing(child, fk, parent, pk):
+        known = {getattr(r, pk) for r in parent.collect()}
+        return Counter(getattr(r, fk) for r in child.collect() if getattr(r, fk) is not None and getattr(r, fk) not in known)
+
+    checks = {
+        "mark_form": missing(school.current_marks, "form_id", school.work_forms, "form_id"),
+        "lesson_schedule": missing(school.lessons, "schedule_id", school.timetable, "schedule_id"),
+        "schedule_replaced": missing(school.timetable, "replaced_schedule_id", school.timetable, "schedule_id"),
+        "schedule_group": missing(school.timetable, "group_id", school.teaching_groups, "group_id"),
+        "subject_department": missing(school.subjects, "department_id", school.departments, "department_id"),
+    }
+    want = {(name, value): n for name, c in checks.items() for value, n in c.items()}
+    got = {(r.check_name, r.missing_value): r.child_rows for r in reference_violations(school).collect()}
+    assert got == want
