@@ -316,3 +316,52 @@ def test_reference_violations_match_python(school):
     want = {(name, value): n for name, c in checks.items() for value, n in c.items()}
     got = {(r.check_name, r.missing_value): r.child_rows for r in reference_violations(school).collect()}
     assert got == want
+
+
+def test_row_violations_match_python(school):
+    from classledger.jobs.core import row_violations
+
+    want = set()
+    for r in school.raw_attendance.collect():
+        if r.status is not None and r.status not in (0, 1, 2, 3, 6, 7):
+            want.add(("attendance_status", r.id))
+    for m in school.current_marks.collect():
+        if m.weight_pct is not None and not 0 <= m.weight_pct <= 100:
+            want.add(("mark_weight_range", m.mark_id))
+        if m.value is not None and m.value < 0:
+            want.add(("mark_value_non_negative", m.mark_id))
+    for l in school.lessons.collect():
+        if l.day_number is not None and not 1 <= l.day_number <= 7:
+            want.add(("lesson_day_number", l.lesson_id))
+        if l.lesson_start is not None and l.lesson_finish is not None and not l.lesson_finish > l.lesson_start:
+            want.add(("lesson_finish_after_start", l.lesson_id))
+    for t in school.timetable.collect():
+        if t.schedule_start is not None and t.schedule_finish is not None and t.schedule_finish < t.schedule_start:
+            want.add(("schedule_dates_ordered", t.schedule_id))
+    got = [(r.rule, r.row_id) for r in row_violations(school).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
+
+
+def test_unique_violations_match_python(school):
+    from classledger.jobs.core import unique_violations
+
+    def dups(rows, key):
+        c = Counter(k for k in map(key, rows) if k is not None)
+        return {k: n for k, n in c.items() if n > 1}
+
+    checks = {
+        "attendance_student_lesson": dups(school.attendance_events.collect(),
+                                          lambda r: (r.student_id, r.lesson_id)),
+        "student_email": dups(school.students.collect(), lambda r: r.email),
+        "staff_external_id": dups(school.staff.collect(), lambda r: r.external_staff_id),
+        "final_mark_student_group_period": dups(
+            school.final_marks.collect(),
+            lambda r: None if None in (r.student_id, r.group_id, r.period_id) else (r.student_id, r.group_id, r.period_id)),
+        "open_director": dups(school.roles.collect(),
+                              lambda r: "open" if r.role == "director" and r.valid_to is None else None),
+    }
+    want = {(name, n) for name, d in checks.items() for n in d.values()}
+    got = {(r.check_name, r.occurrences) for r in unique_violations(school).collect()}
+    assert sum(len(d) for d in checks.values()) == unique_violations(school).count()
+    assert got == want
