@@ -365,3 +365,40 @@ def test_unique_violations_match_python(school):
     got = {(r.check_name, r.occurrences) for r in unique_violations(school).collect()}
     assert sum(len(d) for d in checks.values()) == unique_violations(school).count()
     assert got == want
+
+
+def islands(points, gap=14):
+    out = set()
+    by_key = defaultdict(set)
+    for k, d in points:
+        by_key[k].add(d)
+    for k, days in by_key.items():
+        days = sorted(days)
+        start = prev = days[0]
+        for d in days[1:]:
+            if (d - prev).days > gap:
+                out.add((*k, start, prev))
+                start = d
+            prev = d
+        out.add((*k, start, prev))
+    return out
+
+
+def test_interval_tables_match_python(school):
+    group_of = {r.schedule_id: r.group_id for r in school.timetable.collect()}
+    lessons = {r.lesson_id: r for r in school.lessons.collect()}
+    known = {r.student_id for r in school.students.collect()}
+    points = []
+    for a in school.raw_attendance.collect():
+        l = lessons.get(a.lesson_id)
+        if a.student_id in known and l is not None and group_of.get(l.schedule_id) is not None:
+            points.append(((group_of[l.schedule_id], a.student_id), l.lesson_date))
+    got = {(r.group_id, r.student_id, r.valid_from, r.valid_to) for r in school.student_memberships.collect()}
+    assert got == islands(points)
+    points = []
+    for s in school.lesson_staff.collect():
+        l = lessons.get(s.lesson_id)
+        if l is not None and not l.is_replacement and group_of.get(l.schedule_id) is not None:
+            points.append(((group_of[l.schedule_id], s.staff_id), l.lesson_date))
+    got = {(r.group_id, r.staff_id, r.valid_from, r.valid_to) for r in school.staff_assignments.collect()}
+    assert got == islands(points)
