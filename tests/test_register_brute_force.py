@@ -402,3 +402,36 @@ def test_interval_tables_match_python(school):
             points.append(((group_of[l.schedule_id], s.staff_id), l.lesson_date))
     got = {(r.group_id, r.staff_id, r.valid_from, r.valid_to) for r in school.staff_assignments.collect()}
     assert got == islands(points)
+
+
+def test_attendance_events_and_lesson_staff_match_python(school):
+    known_students = {r.student_id for r in school.students.collect()}
+    known_lessons = {r.lesson_id for r in school.lessons.collect()}
+    rows = [a for a in school.raw_attendance.collect() if a.student_id in known_students and a.lesson_id in known_lessons]
+    best_pair = {}
+    for a in rows:
+        k = (a.student_id, a.lesson_id)
+        if k not in best_pair or (a.attendance_date, a.id) > (best_pair[k].attendance_date, best_pair[k].id):
+            best_pair[k] = a
+    best_id = {}
+    for a in best_pair.values():
+        if a.id not in best_id or (a.attendance_date, a.lesson_id) > (best_id[a.id].attendance_date, best_id[a.id].lesson_id):
+            best_id[a.id] = a
+    want = {i: (a.student_id, a.lesson_id, a.attendance_date, a.status if a.status in (0, 1, 2, 3, 6, 7) else 0)
+            for i, a in best_id.items()}
+    got = {r.attendance_id: (r.student_id, r.lesson_id, r.attendance_date, r.status_code)
+           for r in school.attendance_events.collect()}
+    assert got == want
+
+    by_external = defaultdict(set)
+    for s in school.staff.collect():
+        if s.external_staff_id is not None:
+            by_external[s.external_staff_id].add(s.staff_id)
+    want = set()
+    for l in school.lessons_full.collect():
+        for key in (l.staff_map or {}):
+            if key.isascii() and key.isdigit():
+                for sid in by_external.get(int(key), ()):
+                    want.add((l.lesson_id, sid))
+    got = [(r.lesson_id, r.staff_id) for r in school.lesson_staff.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
