@@ -435,3 +435,33 @@ def test_attendance_events_and_lesson_staff_match_python(school):
                     want.add((l.lesson_id, sid))
     got = [(r.lesson_id, r.staff_id) for r in school.lesson_staff.collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_current_marks_match_python(school):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    known = {r.student_id for r in school.students.collect()}
+    group_by_name = {}
+    for g in school.teaching_groups.collect():
+        if g.group_name is not None:
+            group_by_name[g.group_name] = min(group_by_name.get(g.group_name, g.group_id), g.group_id)
+    form_weight = {f.form_id: f.weight_pct for f in school.work_forms.collect()}
+    latest = {}
+    for m in school.raw_marks_current.collect():
+        if m.id_student in known:
+            if m.id not in latest or (m.src_day, m.mark_date) > (latest[m.id].src_day, latest[m.id].mark_date):
+                latest[m.id] = m
+
+    def weight(m, form_id):
+        if m.weight is not None:
+            return int(min(max(m.weight.quantize(Decimal(1), rounding=ROUND_HALF_UP), 0), 100))
+        return form_weight.get(form_id)
+
+    want = {}
+    for i, m in latest.items():
+        digits = m.form is not None and m.form.isascii() and m.form.isdigit()
+        form_id = int(m.form) if digits else None
+        want[i] = (m.id_student, group_by_name.get(m.group_name), m.mark_date, form_id, weight(m, form_id))
+    got = {r.mark_id: (r.student_id, r.group_id, r.lesson_date, r.form_id, r.weight_pct)
+           for r in school.current_marks.collect()}
+    assert got == want
