@@ -465,3 +465,34 @@ def test_current_marks_match_python(school):
     got = {r.mark_id: (r.student_id, r.group_id, r.lesson_date, r.form_id, r.weight_pct)
            for r in school.current_marks.collect()}
     assert got == want
+
+
+def test_final_marks_match_python(school):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    known = {r.student_id for r in school.students.collect()}
+    subjects = school.subjects.collect()
+    subject_ids = {s.subject_id for s in subjects}
+    by_title = {}
+    for s in subjects:
+        if s.subject_title is not None:
+            by_title[s.subject_title] = min(by_title.get(s.subject_title, s.subject_id), s.subject_id)
+    latest = {}
+    for m in school.raw_marks_final.collect():
+        if m.id_student in known and (m.id not in latest or m.created_date > latest[m.id].created_date):
+            latest[m.id] = m
+
+    def period(d):
+        if dt.date(2025, 9, 1) <= d <= dt.date(2025, 12, 26):
+            return 1
+        return 2 if dt.date(2026, 1, 12) <= d <= dt.date(2026, 6, 26) else None
+
+    want = {}
+    for i, m in latest.items():
+        title = m.subject_title.strip() if m.subject_title is not None else None
+        subject = m.subject_id if m.subject_id in subject_ids else by_title.get(title or None)
+        value = None if m.value is None else m.value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        want[i] = (m.id_student, subject, period(m.created_date), m.created_date, value)
+    got = {r.final_mark_id: (r.student_id, r.subject_id, r.period_id, r.lesson_date, r.value)
+           for r in school.final_marks.collect()}
+    assert got == want
