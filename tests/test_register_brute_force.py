@@ -496,3 +496,28 @@ def test_final_marks_match_python(school):
     got = {r.final_mark_id: (r.student_id, r.subject_id, r.period_id, r.lesson_date, r.value)
            for r in school.final_marks.collect()}
     assert got == want
+
+
+def test_assign_roles_matches_python(school, odd):
+    import pyarrow.parquet as pq
+
+    staff = {s.email: s.staff_id for s in school.staff.collect()}
+    roles = pq.read_table(f"{odd}/staff_roles.parquet").to_pylist()
+    roles.sort(key=lambda r: (r["valid_from"], r["staff_email"], r["note"] is not None, r["note"] or ""))
+    taken, director, want = set(), False, set()
+    for r in roles:
+        sid = staff.get(r["staff_email"].strip().lower())
+        if sid is None:
+            continue
+        role = r["role"].strip().lower()
+        if role == "coordinator":
+            prog = (r["programme"] or "").strip().upper()
+            if prog not in PROGRAMMES or (prog, sid) in taken:
+                continue
+            taken.add((prog, sid))
+            want.add((role, prog, sid, r["is_primary"], r["note"], r["valid_from"]))
+        elif role == "director" and not director:
+            director = True
+            want.add((role, None, sid, r["is_primary"], r["note"], r["valid_from"]))
+    got = {(r.role, r.programme_code, r.staff_id, r.is_primary, r.note, r.valid_from) for r in school.roles.collect()}
+    assert got == want
