@@ -521,3 +521,11 @@ def test_assign_roles_matches_python(school, odd):
             want.add((role, None, sid, r["is_primary"], r["note"], r["valid_from"]))
     got = {(r.role, r.programme_code, r.staff_id, r.is_primary, r.note, r.valid_from) for r in school.roles.collect()}
     assert got == want
+
+
+def test_staff_ids_follow_email_order(school):
+    raw_staff = [r for r in school.raw_staff.collect() if r.staff_name is not None]
+    emails = sorted(r.staff_email for r in raw_staff)
+    got = {r.email: (r.staff_id, r.external_staff_id) for r in school.staff.collect()}
+    assert {e: got[e][0] for e in emails} == {e: i + 1 for i, e in enumerate(emails)}
+    assert {r.staff_email: r.staff_id for r in raw_staff} == {e: ext for e, (_, ext) in got.items()}
