@@ -529,3 +529,14 @@ def test_staff_ids_follow_email_order(school):
     got = {r.email: (r.staff_id, r.external_staff_id) for r in school.staff.collect()}
     assert {e: got[e][0] for e in emails} == {e: i + 1 for i, e in enumerate(emails)}
     assert {r.staff_email: r.staff_id for r in raw_staff} == {e: ext for e, (_, ext) in got.items()}
+
+
+def test_unweighted_lessons_keep_only_the_latest_entry_day(school):
+    rows = school.assessment_lessons.collect()
+    latest = defaultdict(lambda: dt.date.min)
+    for r in rows:
+        latest[(r.group_id, r.lesson_date)] = max(latest[(r.group_id, r.lesson_date)], r.report_date)
+    want = {(r.group_id, r.lesson_date, r.report_date) for r in rows
+            if r.report_date == latest[(r.group_id, r.lesson_date)] and r.has_unweighted}
+    got = [(r.group_id, r.lesson_date, r.report_date) for r in school.unweighted.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
