@@ -540,3 +540,10 @@ def test_unweighted_lessons_keep_only_the_latest_entry_day(school):
             if r.report_date == latest[(r.group_id, r.lesson_date)] and r.has_unweighted}
     got = [(r.group_id, r.lesson_date, r.report_date) for r in school.unweighted.collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_department_ids_follow_name_order(school):
+    names = {r.department.strip() for r in school.raw_subjects.collect() if r.department and r.department.strip()}
+    names |= {r.department.strip() for r in school.raw_staff_positions.collect() if r.department and r.department.strip()}
+    got = {r.department_name: r.department_id for r in school.departments.collect()}
+    assert got == {n: i + 1 for i, n in enumerate(sorted(names))}
