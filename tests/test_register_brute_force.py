@@ -547,3 +547,11 @@ def test_department_ids_follow_name_order(school):
     names |= {r.department.strip() for r in school.raw_staff_positions.collect() if r.department and r.department.strip()}
     got = {r.department_name: r.department_id for r in school.departments.collect()}
     assert got == {n: i + 1 for i, n in enumerate(sorted(names))}
+
+
+def test_parent_ids_follow_email_order(school):
+    raw_parents = school.raw_parents.collect()
+    emails = sorted(r.parent_email for r in raw_parents)
+    got = {r.email: (r.parent_id, r.parent_name) for r in school.parents.collect()}
+    assert {e: got[e][0] for e in emails} == {e: i + 1 for i, e in enumerate(emails)}
+    assert {r.parent_email: r.parent_name or "" for r in raw_parents} == {e: n for e, (_, n) in got.items()}
