@@ -555,3 +555,13 @@ def test_parent_ids_follow_email_order(school):
     got = {r.email: (r.parent_id, r.parent_name) for r in school.parents.collect()}
     assert {e: got[e][0] for e in emails} == {e: i + 1 for i, e in enumerate(emails)}
     assert {r.parent_email: r.parent_name or "" for r in raw_parents} == {e: n for e, (_, n) in got.items()}
+
+
+def test_enrolments_match_python(school):
+    known = {r.student_id for r in school.students.collect()}
+    classes = {r.class_code for r in school.classes.collect()}
+    want = {(r.student_id, r.class_name.strip()) for r in school.raw_students.collect()
+            if r.student_id in known and r.class_name is not None and r.class_name.strip() in classes}
+    rows = school.enrolments.collect()
+    assert {(r.student_id, r.class_code) for r in rows} == want
+    assert {(r.valid_from, r.valid_to) for r in rows} <= {(dt.date(2025, 9, 1), None)}
