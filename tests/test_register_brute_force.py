@@ -565,3 +565,19 @@ def test_enrolments_match_python(school):
     rows = school.enrolments.collect()
     assert {(r.student_id, r.class_code) for r in rows} == want
     assert {(r.valid_from, r.valid_to) for r in rows} <= {(dt.date(2025, 9, 1), None)}
+
+
+def test_class_teachers_match_python(school):
+    by_email, by_ext = {}, {}
+    for s in school.staff.collect():
+        by_email[s.email] = min(by_email.get(s.email, s.staff_id), s.staff_id)
+        if s.external_staff_id is not None:
+            by_ext[s.external_staff_id] = min(by_ext.get(s.external_staff_id, s.staff_id), s.staff_id)
+    want = {}
+    for c in school.raw_classes.collect():
+        sid = by_email.get(c.homeroom_email.lower()) if c.homeroom_email else None
+        sid = sid if sid is not None else by_ext.get(c.homeroom_staff_id)
+        if sid is not None:
+            want[c.title.strip()] = sid
+    got = {r.class_code: r.staff_id for r in school.class_teachers.collect()}
+    assert got == want
