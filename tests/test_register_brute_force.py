@@ -581,3 +581,12 @@ def test_class_teachers_match_python(school):
             want[c.title.strip()] = sid
     got = {r.class_code: r.staff_id for r in school.class_teachers.collect()}
     assert got == want
+
+
+def test_student_parents_match_python(school):
+    known = {r.student_id for r in school.students.collect()}
+    parent_id = {r.email: r.parent_id for r in school.parents.collect()}
+    want = {(r.student_id, parent_id[r.parent_email]) for r in school.raw_parent_links.collect()
+            if r.student_id in known and r.parent_email in parent_id}
+    got = [(r.student_id, r.parent_id) for r in school.student_parents.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
