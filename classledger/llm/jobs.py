@@ -8,7 +8,7 @@ page or document of that id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classledger.llm.benchmark_leaks import find_leaks
@@ -55,9 +55,11 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts by known form, a digest of their places, and all places."""
     found = find_secrets(table(spark, root, "documents"), keep=["doc_id"])
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
 
 
