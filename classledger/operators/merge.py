@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classledger.session import new_run_dir
+
 
 def _key_cond(t: DataFrame, s: DataFrame, keys) -> Column:
     cond = None
@@ -158,11 +160,16 @@ def replace_days(target: DataFrame, source: DataFrame, date_col: str, days) -> D
 def row_number_in_order(df: DataFrame, order_col: str, out: str) -> DataFrame:
     """1-based position of each row in ``order_col`` order, computed without a single-task window.
 
-    Rows are range-partitioned on the order column, numbered inside their
-    partition, and shifted by the row count of all earlier partitions. The
-    offset table has one row per partition, so it is broadcast.
+    Rows are range-partitioned on the order column and written with their
+    partition's number, so that counting and numbering see the same partitions
+    (a range shuffle run twice may cut elsewhere). Each row is numbered inside its
+    partition and shifted by the row count of all earlier ones. The offset table
+    has one row per partition, so it is broadcast.
     """
-    parts = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    path = new_run_dir(spark, "ordered-keys")
+    df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    parts = spark.read.parquet(path)
     local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -168,3 +168,14 @@ def test_paginate_pages_and_empty_owner(spark):
     assert max(r.page_no for r in t1) == 3 and sorted(r.slot for r in t1 if r.page_no == 3) == list(range(1, 6))
     t2 = [r for r in pages if r.owner == "t2"]
     assert len(t2) == 1 and t2[0].rn is None and t2[0].page_no == 1 and t2[0].page_count == 1
+
+
+def test_assign_keys_loses_no_key_of_a_large_table(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        names = spark.range(200_000).select(F.format_string("k%07d", F.col("id") * 7919 % 200_003).alias("name"), F.col("id").alias("other"))
+        none = spark.createDataFrame([], "id bigint, name string, other bigint")
+        got = assign_keys(none, names, "name", "id").select("name", "id").toPandas().sort_values("name")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert got.id.tolist() == list(range(1, 200_001))
