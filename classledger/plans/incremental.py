@@ -57,7 +57,7 @@ def apply_marks_load(spark: SparkSession, table_path: str, load: DataFrame, scra
     The load covers D-2..D, or D-90..D when it holds a row dated before D-2.
     """
     rows = raw.mark_load_rows(load)
-    window = raw.mark_load_windows(rows, cfg).first()
+    window = raw.mark_load_windows(load, cfg).first()
     if window is None:
         return []
     lo, hi = window.cover_from, window.cover_to

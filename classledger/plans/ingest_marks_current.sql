@@ -17,7 +17,7 @@ WITH firsts AS (
     SELECT fetch_day,
            CASE WHEN min("date") < fetch_day - 2 THEN fetch_day - 90 ELSE fetch_day - 2 END AS cover_from,
            fetch_day AS cover_to
-    FROM landed
+    FROM mark_feed
     GROUP BY fetch_day
 ), alive AS (
     SELECT r.*

@@ -41,13 +41,14 @@ def _audit(feed: DataFrame, endpoint: str, date_expr, id_col: str, landed: DataF
     )
 
 
-def marks_written(rows: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
+def marks_written(feed: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """Flag mark rows a load inserted or changed, given that each load first deletes its covered range.
 
     A key counts as written unless its previous load returned the same content
     and no load in between covered (and so deleted) its date.
     """
-    windows = raw.mark_load_windows(rows, cfg)
+    rows = raw.mark_plain_rows(feed)
+    windows = raw.mark_load_windows(feed, cfg)
     covered = windows.select(F.explode(F.sequence("cover_from", "cover_to")).alias("mark_date"), "fetch_day")
     prev_cover = covered.withColumn(
         "_prev_cover", F.lag("fetch_day").over(Window.partitionBy("mark_date").orderBy("fetch_day")))
@@ -66,7 +67,7 @@ def load_audit(attendance_feed: DataFrame, mark_feed: DataFrame, timetable_feed:
     """One row per endpoint and load: window covered, rows fetched, distinct ids, dropped and written."""
     att = _content_flags(raw.attendance_plain_rows(attendance_feed), ["id", "attendance_date"], raw.ATTENDANCE_FIELDS)
     out = _audit(attendance_feed, "attendance", F.coalesce("attendance_date", "date"), "id", att)
-    mk = marks_written(raw.mark_plain_rows(mark_feed), cfg)
+    mk = marks_written(mark_feed, cfg)
     out = out.unionByName(_audit(mark_feed, "marks_current", F.col("date"), "id", mk))
     tt = _content_flags(raw.timetable_plain_rows(timetable_feed), ["lesson_id", "lesson_date"], raw.TIMETABLE_FIELDS)
     out = out.unionByName(_audit(timetable_feed, "schedule", F.col("lesson_date"), "lesson_id", tt))

@@ -223,10 +223,14 @@ def mark_load_rows(feed: DataFrame) -> DataFrame:
                         ("id", "mark_date") + MARK_FIELDS)
 
 
-def mark_load_windows(rows: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
-    """Date range each marks load covers: D-2..D, or D-90..D for a deep load (one with a row dated before D-2)."""
-    per = rows.groupBy("fetch_day").agg(F.min("mark_date").alias("_oldest"))
-    deep = F.col("_oldest") < F.date_sub("fetch_day", cfg.daily_lookback_days)
+def mark_load_windows(feed: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
+    """Date range each marks load covers: D-2..D, or D-90..D for a deep load (one with a row dated before D-2).
+
+    Taken from the feed itself: rows that are not landed, such as those without
+    an id, still tell what the load asked for.
+    """
+    per = feed.groupBy("fetch_day").agg(F.min("date").alias("_oldest"))
+    deep = F.coalesce(F.col("_oldest") < F.date_sub("fetch_day", cfg.daily_lookback_days), F.lit(False))
     return per.select(
         "fetch_day",
         F.when(deep, F.date_sub("fetch_day", cfg.deep_lookback_days))
@@ -244,7 +248,7 @@ def land_marks_current(feed: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFram
     table has one row per calendar day, so its size is bounded by the calendar.
     """
     rows = mark_load_rows(feed)
-    windows = mark_load_windows(rows, cfg)
+    windows = mark_load_windows(feed, cfg)
     covered = windows.select(
         F.explode(F.sequence("cover_from", "cover_to")).alias("mark_date"), "fetch_day"
     ).groupBy("mark_date").agg(F.max("fetch_day").alias("_last_cover"))
