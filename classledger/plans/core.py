@@ -112,11 +112,14 @@ def staff(raw_staff: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     keyed = assign_keys(
         existing.select("staff_id", "email"), src.select("email"), "email", "staff_id"
     )
-    old = existing.select("email", F.col("external_staff_id").alias("_old_ext"))
-    return keyed.join(src, "email").join(old, "email", "left").select(
+    old = existing.select("email", F.col("external_staff_id").alias("_old_ext"), F.col("staff_name").alias("_old_name"),
+                          F.col("gender").alias("_old_gender"))
+    # People who left the sheet keep their row as it was.
+    return keyed.join(src, "email", "left").join(old, "email", "left").select(
         "staff_id",
         F.coalesce("external_staff_id", "_old_ext").alias("external_staff_id"),
-        "staff_name", "email", "gender",
+        F.coalesce("staff_name", "_old_name").alias("staff_name"), "email",
+        F.when(F.col("staff_name").isNull(), F.col("_old_gender")).otherwise(F.col("gender")).alias("gender"),
         F.lit(None).cast("date").alias("dob"), F.lit(None).cast("string").alias("phone"), F.lit(True).alias("active"),
     )
 
@@ -322,7 +325,7 @@ def final_marks(raw_final: DataFrame, core_students: DataFrame, core_subjects: D
         period_id("created_date", cfg.periods).alias("period_id"),
         clean_text("group_name").alias("group_name_snapshot"),
         F.col("created_date").alias("lesson_date"),
-        F.round("value", 2).cast("decimal(6,2)").alias("value"),
+        F.round("value", 2).try_cast("decimal(6,2)").alias("value"),
         clean_text("final_criterion").alias("final_criterion_raw"),
         clean_text("assesment").alias("assessment_scheme"),
         F.col("created").alias("created_at_src"),
