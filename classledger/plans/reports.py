@@ -63,7 +63,7 @@ def programme_recipients(active: DataFrame) -> DataFrame:
     order = [(~F.col("is_primary")).alias("p"), F.coalesce("staff_name", F.lit("")), F.col("staff_email")]
     item = F.struct(F.col("staff_email").alias("email"), F.col("staff_name").alias("name"), F.col("is_primary").alias("primary"))
     lists = ordered_list(coord, ["programme_code"], order, item, "_c")
-    # At most one director is open (assign_roles keeps the first), so the copy list is one address.
+    # At most one director is open (assign_roles keeps the first).
     directors = sorted(r[0] for r in active.filter(F.col("role") == "director").select("staff_email").collect()
                        if r[0] is not None)
     names = F.transform("_c", lambda x: x["name"])
@@ -71,7 +71,7 @@ def programme_recipients(active: DataFrame) -> DataFrame:
     return lists.select(
         "programme_code",
         F.transform("_c", lambda x: x["email"]).alias("to_list"),
-        _strings(directors[:1]).alias("cc_list"),
+        _strings(directors).alias("cc_list"),
         F.coalesce(first_primary, F.array_join(names, ", ")).alias("header_name"),
         first_name(F.coalesce(F.get("_c", 0)["name"], F.lit(""))).alias("greeting_name"),
     )
@@ -240,6 +240,12 @@ def _monday_covering(d: Column) -> Column:
     return F.when(F.weekday(d) <= 4, mon).otherwise(F.date_add(mon, 7))
 
 
+def _mondays_upto(lesson_date: Column, last: Column) -> Column:
+    """Mondays of the weekly reports that list a lesson, up to ``last``; none for a lesson of a later week."""
+    first = _monday_covering(lesson_date)
+    return F.when(first <= last, F.sequence(first, last, F.expr("interval 7 days")))
+
+
 def teacher_weekly_digest(register: DataFrame, unweighted: DataFrame, detail: DataFrame, summary: DataFrame,
                           week_start=None, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """Per teacher and week: counts, incomplete lessons of the week and unweighted lessons since the period start."""
@@ -252,7 +258,7 @@ def teacher_weekly_digest(register: DataFrame, unweighted: DataFrame, detail: Da
     # Each unweighted lesson belongs to every later weekly report, so it is
     # expanded over those weeks directly instead of being joined to them.
     u_weeks = u.withColumn(
-        "week_start", F.explode(F.sequence(_monday_covering(F.col("lesson_date")), last, F.expr("interval 7 days")))
+        "week_start", F.explode(_mondays_upto(F.col("lesson_date"), last))
     ).join(weeks, "week_start", "left_semi")
     keys = ["week_start", "staff_email"]
     people = taught.join(weeks, "week_start", "left_semi").unionByName(u_weeks.select(*keys)).distinct()
@@ -387,7 +393,7 @@ def report_documents(register: DataFrame, by_staff: DataFrame, assessment: DataF
     last = F.lit(_scalar(weeks.agg(F.max("week_start")))).cast("date")
     u = unweighted.filter(F.col("staff_email").isNotNull() & (F.col("lesson_date") >= F.lit(cfg.year_start)))
     u_weeks = u.withColumn(
-        "week_start", F.explode(F.sequence(_monday_covering(F.col("lesson_date")), last, F.expr("interval 7 days")))
+        "week_start", F.explode(_mondays_upto(F.col("lesson_date"), last))
     ).join(weeks, "week_start", "left_semi")
     rows.append(_doc_row(u_weeks, "teacher_weekly_assessment", fri("week_start"), F.col("staff_email"),
                          [F.col("lesson_date"), F.coalesce("group_name", F.lit(""))],
