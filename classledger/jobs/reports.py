@@ -134,3 +134,9 @@ def report_outbox(spark: SparkSession, root: str, sender: str = "reports@school.
 def calendar_buckets(spark: SparkSession, root: str) -> DataFrame:
     s = _school(spark, root)
     return rep.calendar_buckets(s.feeds.timetable, "lesson_date", s.cfg)
+
+
+def student_attendance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly attendance of each student and group, for homeroom follow-up of absences."""
+    s = _school(spark, root)
+    return reg.student_attendance_summary(s.attendance_events, s.lessons, s.timetable, s.enrolments)

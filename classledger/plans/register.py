@@ -172,3 +172,22 @@ def latest_assessment(assessment: DataFrame) -> DataFrame:
 
 def unweighted_lessons(assessment: DataFrame) -> DataFrame:
     return latest_assessment(assessment).filter("has_unweighted")
+
+
+def student_attendance_summary(events: DataFrame, lessons: DataFrame, timetable: DataFrame,
+                               enrolments: DataFrame) -> DataFrame:
+    """Per student, group and week: how often present, late, left early and absent, with the student's class.
+
+    Late and left early (status 6) counts in both; events without a mark only in ``events``.
+    """
+    groups = lessons.join(timetable.select("schedule_id", "group_id"), "schedule_id").filter(
+        F.col("group_id").isNotNull()).select("lesson_id", "group_id")
+    status = F.col("status_code")
+    weeks = events.join(groups, "lesson_id").groupBy("student_id", "group_id", week_monday("attendance_date").alias("week_start")).agg(
+        F.count_if(status == 1).alias("present"), F.count_if(status.isin(2, 6)).alias("late"),
+        F.count_if(status.isin(3, 6)).alias("left_early"), F.count_if(status == 7).alias("absent"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    classes = enrolments.groupBy("student_id").agg(F.min("class_code").alias("class_code"))
+    return weeks.join(classes, "student_id", "left").select(
+        "student_id", "group_id", "week_start", "class_code", "present", "late", "left_early", "absent", "events")
