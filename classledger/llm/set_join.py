@@ -211,9 +211,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (8
     # One set per content; the smallest id that has it stands for it.
     sets = stage(
         described.filter((F.col("size") > 0) & F.col("id").isNotNull())
-        .groupBy("content").agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("size").alias("size")),
-        "distinct-sets")
-    near = neighbourhoods(sets.select("id", F.explode("keys").alias("key")))
+        .groupBy("content").agg(F.min("id").alias("id"), F.first("size").alias("size")), "distinct-sets")
+    keys = described.filter(F.size("keys") > 0).join(sets.select("content", "id"), ["content", "id"], "left_semi")
+    near = neighbourhoods(keys.select("id", F.explode("keys").alias("key")))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     members = stage(near.join(sets.select("id", "size"), "id").join(texts, "id"), "neighbourhoods")
     found = connected_components(linked(members, n, num, den))
@@ -226,11 +226,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (8
         F.col("size").cast("long").alias("n_shingles"))
 
 
-def first_of_each(found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def first_of_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """One document of each component of :func:`near_duplicates`: that with the smallest id.
 
-    Of rows with that same id one stays. Documents with a null id stay, once for each text.
+    Of rows with that same id one stays, and documents with a null id stay. Only
+    ids are compared; texts are read once more, to leave out the others.
     """
-    first = found.filter(F.col(doc_id).isNull() | (F.col(doc_id) == F.col("component_id")))
-    keyed = first.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.when(F.col(doc_id).isNull(), F.xxhash64(text)).alias("body"))
-    return keyed.dropDuplicates(["id", "body"]).select("row.*")
+    found = stage(near_duplicates(docs, doc_id=doc_id, keep=[doc_id], **options).filter(F.col(doc_id).isNotNull()), "components")
+    later = found.filter(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
+    repeated = found.groupBy(doc_id).count().filter("count > 1").select(doc_id)
+    first = docs.join(later, doc_id, "left_anti")
+    once = first.join(repeated, doc_id, "left_anti")
+    return once.unionByName(first.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])).select(*docs.columns)

@@ -14,7 +14,7 @@ from classledger.llm.benchmark_leaks import remove_leaks
 from classledger.llm.boilerplate import remove_shared_lines
 from classledger.llm.mixing import mix
 from classledger.llm.quality import apply_quality_rules
-from classledger.llm.set_join import first_of_each, near_duplicates
+from classledger.llm.set_join import first_of_each
 from classledger.llm.staging import stage
 
 
@@ -30,7 +30,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return first_of_each(near_duplicates(docs)).select(*docs.columns)
+    return first_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

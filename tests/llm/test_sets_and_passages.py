@@ -36,7 +36,7 @@ def test_join_equals_all_pairs(spark, n, num):
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f", "s", "", 0), (2, "a b c d e f", "s", "", 0), (2, "a b c d e f", "s", "", 0),
             (None, "a b c d e f", "s", "", 0), (5, None, "s", "", 0)]
-    found = first_of_each(near_duplicates(spark.createDataFrame(rows, SCHEMA)))
+    found = first_of_each(spark.createDataFrame(rows, SCHEMA))
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in found.collect()) == [(False, 2), (False, 5), (True, 0)]
 
 
