@@ -93,21 +93,25 @@ def distrusted_hosts(measured: DataFrame, host: str = "source", max_rate: float
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source", max_rate: float = 0.05,
-                        keep: list[str] | None = None) -> DataFrame:
+                        keep: list[str] | None = None, store: bool = True) -> DataFrame:
     """Every document with its measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
     repeated windows. ``kept`` is false for those and for documents that fail a
     rule for which their host is distrusted. ``keep`` names the input columns to
-    return. Null and blank texts have no words and fail; a null host is a host
+    return. The measures serve twice, for the hosts and for the documents; with
+    ``store`` they are written in between together with the returned columns,
+    without it they are taken again, which spares the disk a copy of the texts. Null and blank texts have no words and fail; a null host is a host
     of its own; equal rows get equal verdicts; an empty table gives an empty one.
     """
     row = packed(docs, (*MEASURES, "base_failed", "kept"), keep)
     found = docs.select(row, F.col(host).alias("of"), measures(F.col(text)).alias("found"))
-    measured = stage(found.select("row", "of", "found.*"), "quality")
+    measured = found.select("row", "of", "found.*")
+    if store:
+        measured = stage(measured, "quality")
     failed = F.lit(False)
     for name, rule in RULES.items():
         failed = failed | (F.expr(rule) & F.coalesce(F.col(f"distrusts_{name}"), F.lit(False)))
-    verdicts = distrusted_hosts(measured, "of", max_rate)
+    verdicts = stage(distrusted_hosts(measured, "of", max_rate), "distrusted-hosts")
     return measured.join(verdicts, F.col("of").eqNullSafe(F.col("host")), "left").select(
         "row.*", *MEASURES, F.expr(BASE_FAILED).alias("base_failed"), (~F.expr(BASE_FAILED) & ~failed).alias("kept"))

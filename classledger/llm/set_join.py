@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classledger.llm.components import connected_components
-from classledger.llm.staging import packed, stage
+from classledger.llm.staging import packed, small_side, stage
 from classledger.llm.streams import by_key, frames
 
 BLOCK_NGRAMS = 2_000_000  # n-grams of a neighbourhood that one task compares at once
@@ -212,10 +212,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (8
     sets = stage(
         described.filter((F.col("size") > 0) & F.col("id").isNotNull())
         .groupBy("content").agg(F.min("id").alias("id"), F.first("size").alias("size")), "distinct-sets")
-    keys = described.filter(F.size("keys") > 0).join(sets.select("content", "id"), ["content", "id"], "left_semi")
+    keys = described.filter(F.size("keys") > 0).join(small_side(sets.select("id")), "id", "left_semi")
     near = neighbourhoods(keys.select("id", F.explode("keys").alias("key")))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    members = stage(near.join(sets.select("id", "size"), "id").join(texts, "id"), "neighbourhoods")
+    near = stage(near.join(sets.select("id", "size"), "id"), "neighbours")
+    members = stage(texts.join(small_side(near), "id"), "neighbourhoods")
     found = connected_components(linked(members, n, num, den))
 
     of_content = sets.join(found, "id", "left").select(
@@ -233,8 +234,8 @@ def first_of_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFra
     ids are compared; texts are read once more, to leave out the others.
     """
     found = stage(near_duplicates(docs, doc_id=doc_id, keep=[doc_id], **options).filter(F.col(doc_id).isNotNull()), "components")
-    later = found.filter(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    repeated = found.groupBy(doc_id).count().filter("count > 1").select(doc_id)
+    later = small_side(stage(found.filter(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct(), "later"))
+    repeated = small_side(stage(found.groupBy(doc_id).count().filter("count > 1").select(doc_id), "repeated"))
     first = docs.join(later, doc_id, "left_anti")
     once = first.join(repeated, doc_id, "left_anti")
     return once.unionByName(first.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])).select(*docs.columns)

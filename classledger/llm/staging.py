@@ -14,6 +14,8 @@ from classledger.session import new_run_dir
 BLANKS = r"\x20\x09-\x0D"
 WORD = rf"[^{BLANKS}]+"
 
+BROADCAST_ROWS = 1_000_000  # a few numbers each, so some tens of MB
+
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write a table under the session's shared folder and read it back.
@@ -26,6 +28,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(keys: DataFrame) -> DataFrame:
+    """A stored table of ids, to be broadcast in a join if it has ``BROADCAST_ROWS`` rows or fewer.
+
+    The other side is then joined where it lies; a longer table is shuffled with it.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, also where lambdas inside use it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -20,7 +20,7 @@ from classledger.llm.staging import stage
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs).filter("kept").select(*docs.columns)
+    return apply_quality_rules(docs, store=False).filter("kept").select(*docs.columns)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
