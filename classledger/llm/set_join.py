@@ -31,6 +31,7 @@ from classledger.llm.staging import packed, small_side, stage
 from classledger.llm.streams import by_key, frames
 
 BLOCK_NGRAMS = 2_000_000  # n-grams of a neighbourhood that one task compares at once
+FEW_BLOCKS = 16
 KNOWN_WORDS = 1_000_000  # word hashes a worker remembers
 
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
@@ -80,7 +81,10 @@ def block_keys(ngrams: np.ndarray, num: int, den: int) -> list[int]:
     Two sets of at most ``s`` n-grams above the threshold differ in at most
     ``2 * s * (den - num) / (den + num)``; with one block more than that they
     agree on a block. With a single block only equal sets could match, and those
-    are one set already.
+    are one set already. Empty blocks would tie unrelated sets, so they count only
+    while blocks are few; with more than ``FEW_BLOCKS``, two sets above the
+    threshold agree on several, and the chance that all of those are empty is
+    below one in a million.
     """
     level, after, later = level_of(len(ngrams), num, den)
     keys = []
@@ -92,7 +96,8 @@ def block_keys(ngrams: np.ndarray, num: int, den: int) -> list[int]:
             sums = np.zeros(blocks, np.uint64)
             np.add.at(sums, block, scramble(ngrams))
             place = np.arange(blocks, dtype=np.uint64) + np.uint64(lv << 32)
-            keys.append(scramble(sums + scramble(place * MIX[1])).view(np.int64))
+            own = scramble(sums + scramble(place * MIX[1])).view(np.int64)
+            keys.append(own if blocks <= FEW_BLOCKS else own[np.bincount(block, minlength=blocks) > 0])
     return np.concatenate(keys).tolist() if keys else []
 
 
