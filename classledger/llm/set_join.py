@@ -32,10 +32,8 @@ from classledger.llm.streams import by_key, frames
 
 BLOCK_NGRAMS = 2_000_000  # n-grams of a neighbourhood that one task compares at once
 FEW_BLOCKS = 16
-KNOWN_WORDS = 1_000_000  # word hashes a worker remembers
 
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
-_known: dict[bytes, int] = {}
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -46,9 +44,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 def ngram_sequence(text: str | None, n: int) -> np.ndarray:
     """64-bit hashes of the n-grams of a text's words in order; of the whole text if it has fewer words."""
     words = (text or "").encode().lower().split()  # bytes.lower() changes A-Z only
-    if len(_known) > KNOWN_WORDS:
-        _known.clear()
-    hashes = np.fromiter((_known.get(w) or _known.setdefault(w, xxhash.xxh64_intdigest(w)) for w in words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     n = min(n, len(words))
     if not n:
         return hashes
