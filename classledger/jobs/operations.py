@@ -150,26 +150,40 @@ def _summary(spark: SparkSession, rows: list, step: str) -> DataFrame:
                                  "step string, table_name string, row_count bigint, violations bigint")
 
 
-def first_load(spark: SparkSession, root: str) -> DataFrame:
-    """Initial build into an empty core: every dimension, all raw attendance, lessons from the Monday of the first window.
+def build_first_core(spark: SparkSession, s: School, path: str) -> list:
+    """Write every core table for an empty core, with lessons and current marks of the last load's windows only.
 
-    The windows are the 90 days before the last load; the timetable window is
-    widened back to its Monday.
+    Lesson staff and attendance follow the lessons that were kept, so no row
+    points at a missing lesson.
     """
-    s = _school(spark, root)
-    run = new_run_dir(spark, "first-load")
     last = _last_load_day(s.feeds.attendance)
     d_from = last - dt.timedelta(days=s.cfg.deep_lookback_days)
     tt_from = d_from - dt.timedelta(days=d_from.weekday())
     summary: list = []
+    lessons = None
     for name, (attr, keys) in CORE_TABLES.items():
         df = getattr(s, attr)
         if name == "lesson":
             df = df.filter(F.col("lesson_date") >= F.lit(tt_from))
+        elif name in ("lesson_staff", "attendance_event"):
+            df = df.join(lessons.select("lesson_id"), "lesson_id", "left_semi").select(*df.columns)
         elif name == "mark_current":
             df = df.filter(F.col("lesson_date").between(F.lit(d_from), F.lit(last)))
-        _write_checked(spark, df, keys, f"{run}/core", name, summary)
-    return _summary(spark, summary, "first_load")
+        written = _write_checked(spark, df, keys, path, name, summary)
+        if name == "lesson":
+            lessons = written
+    return summary
+
+
+def first_load(spark: SparkSession, root: str) -> DataFrame:
+    """Initial build into an empty core: every dimension, lessons from the Monday of the first window, their attendance.
+
+    The windows are the 90 days before the last load; the timetable window is
+    widened back to its Monday.
+    """
+    s = _school(spark, root)
+    run = new_run_dir(spark, "first-load")
+    return _summary(spark, build_first_core(spark, s, f"{run}/core"), "first_load")
 
 
 def refresh_core(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
