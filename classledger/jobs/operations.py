@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from classledger.jobs import reports as report_jobs
 from classledger.operators.merge import replace_window, upsert
 from classledger.operators.quality import check_unique as _unique
-from classledger.plans import incremental, loads, raw
+from classledger.plans import history, incremental, loads, raw, rosters
 from classledger.plans import reports as rep
 from classledger.plans.model import School
 from classledger.session import configure, new_run_dir
@@ -258,3 +258,28 @@ def nightly_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return literal_table(spark, steps, "step string, table_name string, row_count bigint, violations bigint")
 
 
+def mark_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change log of the current marks over all loads."""
+    s = _school(spark, root)
+    return history.mark_changes(s.stage("mark_history", history.mark_history(
+        s.feeds.marks, s.students, s.teaching_groups, s.work_forms, s.cfg)))
+
+
+def load_people(spark: SparkSession, sheets: DataFrame, snapshot_day, folder: str,
+                stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Load one workbook snapshot over the stored people and store the result in a new folder for the next run."""
+    out = {}
+    for kind, df in rosters.read_people(sheets, snapshot_day, stored).items():
+        write_table(df, f"{folder}/{kind}", mode="errorifexists")
+        out[kind] = read_back(spark, f"{folder}/{kind}")
+    return out
+
+
+def roster_refresh(spark: SparkSession, root: str, first_day="2026-03-02", later_day="2026-04-01") -> DataFrame:
+    """Load the later workbook snapshot over the first: everyone core then holds, and what changed."""
+    s = _school(spark, root)
+    run = new_run_dir(spark, "people")
+    later = s.feeds.table("later_sheet_rows")
+    before = load_people(spark, s.feeds.sheets, first_day, f"{run}/first")
+    after = load_people(spark, later, later_day, f"{run}/later", before)
+    return rosters.people_changes(before, after, rosters.snapshot_keys(later, later_day))

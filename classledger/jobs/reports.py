@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classledger.plans import history, students
 from classledger.plans import register as reg
 from classledger.plans import reports as rep
 from classledger.plans.model import School
@@ -140,3 +143,52 @@ def student_attendance_summary(spark: SparkSession, root: str) -> DataFrame:
     """Weekly attendance of each student and group, for homeroom follow-up of absences."""
     s = _school(spark, root)
     return reg.student_attendance_summary(s.attendance_events, s.lessons, s.timetable, s.enrolments)
+
+
+def grade_book(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted mean of each student's current marks beside the final mark, per group and period."""
+    s = _school(spark, root)
+    return students.grade_book(s.current_marks, s.final_marks)
+
+
+def homeroom_absences(spark: SparkSession, root: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Weekly absences per class and student with the people to contact."""
+    s = _school(spark, root)
+    return students.homeroom_absences(s.attendance_events, s.students, s.enrolments, s.class_teachers, s.staff,
+                                      s.student_parents, s.parents, overrides)
+
+
+def register_completion(spark: SparkSession, root: str) -> DataFrame:
+    """When each lesson's attendance register was filled in for good."""
+    s = _school(spark, root)
+    events = history.attendance_history(s.feeds.attendance, s.students, s.lessons)
+    return history.register_completion(events, s.lessons, s.lesson_staff, s.staff)
+
+
+def school_days(d_from: dt.date, d_to: dt.date) -> list[dt.date]:
+    """Every Monday to Friday between two dates, both included."""
+    days = (d_from + dt.timedelta(days=i) for i in range((d_to - d_from).days + 1))
+    return [d for d in days if d.weekday() < 5]
+
+
+def pending_reports(spark: SparkSession, root: str, report_dates=None) -> DataFrame:
+    """Report documents due but not stored, written as the work list of the next run."""
+    s = _school(spark, root)
+    if report_dates is None:
+        report_dates = school_days(s.cfg.year_start, dt.date(2026, 2, 27))
+    path = f"{new_run_dir(spark, 'reports')}/pending_report"
+    write_table(rep.pending_reports(report_dates, s.active_roles, s.unweighted, s.week_detail,
+                                    s.feeds.table("stored_runs"), s.cfg), path)
+    return read_back(spark, path)
+
+
+def teacher_daily_mail(spark: SparkSession, root: str, report_day=dt.date(2026, 2, 27), redirect: bool = False,
+                       sender: str = "reports@school.example") -> DataFrame:
+    """The daily teacher report as ready messages, added to the outbox of the run; nothing is sent."""
+    s = _school(spark, root)
+    day = dt.date.fromisoformat(report_day) if isinstance(report_day, str) else report_day
+    r = s.lesson_register
+    digest = rep.teacher_daily_digest(r, reg.incomplete_lessons(r), s.unweighted, day + dt.timedelta(days=1), s.cfg)
+    mail = s.stage("teacher_daily_mail", rep.teacher_daily_mail(digest, s.staff, s.active_roles, redirect))
+    write_table(rep.teacher_mail_outbox(mail, sender), f"{new_run_dir(spark, 'reports')}/email_queue", mode="append")
+    return mail

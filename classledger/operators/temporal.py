@@ -54,3 +54,25 @@ def assign_period(df: DataFrame, periods: DataFrame, date_col: str, out_col: str
     ))
     j = df.join(p, F.col(date_col).between(F.col("_ps"), F.col("_pe")), "left")
     return j.withColumn(out_col, F.col("_pid")).drop("_pid", "_ps", "_pe")
+
+
+def leading_versions(versions: DataFrame, keys, order, start: str = "valid_from", end: str = "valid_to") -> DataFrame:
+    """Which of a key's versions leads at each time, as consecutive intervals.
+
+    A version holds from ``start`` up to but not including ``end`` (NULL: still
+    open); while several hold, the greatest by the ``order`` columns leads. The
+    result has the columns of ``versions`` with ``start`` and ``end`` narrowed to
+    the time the row leads, cut wherever any version of the key starts or ends.
+    Times with no version have no row, nor have NULL keys. Everything is grouped
+    on ``keys``, so one exchange serves all steps; the work per key grows with
+    its versions times the versions that hold at once.
+    """
+    keys = list(keys)
+    rest = [c for c in versions.columns if c not in (*keys, start, end)]
+    cuts = versions.select(*keys, F.explode(F.array(start, end)).alias("_cut")).filter(F.col("_cut").isNotNull()).distinct()
+    spans = cuts.withColumn("_next", F.lead("_cut").over(Window.partitionBy(*keys).orderBy("_cut")))
+    held = spans.join(versions, keys).filter(
+        (F.col(start) <= F.col("_cut")) & (F.col(end).isNull() | (F.col("_cut") < F.col(end))))
+    best = held.groupBy(*keys, "_cut", "_next").agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_lead"))
+    flat = best.select(*keys, *[F.col("_lead")[c].alias(c) for c in rest], F.col("_cut").alias(start), F.col("_next").alias(end))
+    return flat.select(*versions.columns)

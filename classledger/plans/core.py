@@ -278,12 +278,12 @@ def _group_by_name(core_groups: DataFrame) -> DataFrame:
         F.col("group_name").alias("_gname")).agg(F.min("group_id").alias("group_id"))
 
 
-def current_marks(raw_marks: DataFrame, core_students: DataFrame, core_groups: DataFrame,
-                  core_forms: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
+def mark_fields(raw_marks: DataFrame, core_students: DataFrame, cfg: SchoolConfig = DEFAULT, keep=()) -> DataFrame:
+    """Cleaned marks of known students, one per raw row, with the columns of ``keep`` carried along."""
     m = raw_marks.join(core_students.select(F.col("student_id").alias("id_student")), "id_student", "left_semi")
     scheme = clean_text("assesment")
     digits = F.col("form").rlike(r"\A[0-9]+\z")
-    m = m.select(
+    return m.select(
         F.col("id").alias("mark_id"), F.col("id_student").alias("student_id"), F.col("group_name").alias("_gname"),
         period_id("mark_date", cfg.periods).alias("period_id"),
         clean_text("group_name").alias("group_name_snapshot"),
@@ -294,18 +294,28 @@ def current_marks(raw_marks: DataFrame, core_students: DataFrame, core_groups: D
         F.when(digits, F.col("form").try_cast("bigint")).alias("form_id"),
         F.when(~digits | F.col("form").isNull(), clean_text("form")).alias("form_name_raw"),
         F.col("weight").alias("weight_raw"),
-        "src_day",
+        "src_day", *keep,
     )
-    m = pick_best(m, ["mark_id"], [F.col("src_day").desc(), F.col("lesson_date").desc()])
+
+
+def resolve_marks(marks: DataFrame, core_groups: DataFrame, core_forms: DataFrame, keep=()) -> DataFrame:
+    """Marks with their group and effective weight looked up."""
     f = core_forms.select("form_id", F.col("weight_pct").alias("_form_w"))
-    j = m.join(_group_by_name(core_groups), "_gname", "left").join(f, "form_id", "left")
+    j = marks.join(_group_by_name(core_groups), "_gname", "left").join(f, "form_id", "left")
     return j.select(
         "mark_id", "student_id", "group_id", "period_id", "group_name_snapshot", "lesson_date", "created_at_src",
         "value", "assessment", "assessment_scheme", "is_control", "form_id", "form_name_raw", "weight_raw",
-        F.coalesce(weight_pct("weight_raw"), F.col("_form_w")).alias("weight_pct"),
+        F.coalesce(weight_pct("weight_raw"), F.col("_form_w")).alias("weight_pct"), *keep,
     )
 
 
+def current_marks(raw_marks: DataFrame, core_students: DataFrame, core_groups: DataFrame,
+                  core_forms: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
+    m = mark_fields(raw_marks, core_students, cfg)
+    m = pick_best(m, ["mark_id"], [F.col("src_day").desc(), F.col("lesson_date").desc()])
+    return resolve_marks(m, core_groups, core_forms)
+
+
 def final_marks(raw_final: DataFrame, core_students: DataFrame, core_subjects: DataFrame,
                 core_groups: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     m = raw_final.join(core_students.select(F.col("student_id").alias("id_student")), "id_student", "left_semi")

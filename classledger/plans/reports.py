@@ -558,6 +558,92 @@ def report_outbox(rendered: DataFrame, recipients: DataFrame, sender: str, redir
     return ok.unionByName(out.filter(F.col("status") == "error"))
 
 
+def teacher_daily_mail(digest: DataFrame, staff: DataFrame, active: DataFrame, redirect: bool = False) -> DataFrame:
+    """The daily teacher report as one message per digest row; with ``redirect`` all go to the open director.
+
+    The body greets the teacher and lists the day's incomplete lessons, then
+    the lessons with unweighted marks; an empty list gives an all-clear sentence.
+    """
+    to = F.col("staff_email")
+    if redirect:
+        director = active.filter((F.col("role") == "director") & F.col("staff_email").isNotNull()).agg(F.min("staff_email")).first()[0]
+        if director is None:
+            raise ValueError("cannot redirect the daily teacher mail: no director is appointed")
+        to = F.lit(director)
+
+    def section(title: str, items: str, all_clear: str) -> Column:
+        lines = F.array_join(F.transform(items, lambda i: F.concat(F.lit("<li>"), html_escape(i), F.lit("</li>"))), "")
+        return F.when(F.size(items) == 0, F.lit(f"<p>{all_clear}</p>")).otherwise(
+            F.concat(F.lit(f"<p>{title}</p><ul>"), lines, F.lit("</ul>")))
+
+    names = staff.select(F.col("email").alias("staff_email"), first_name("staff_name").alias("first_name"))
+    body = F.concat(
+        F.lit("<p>Dear "), html_escape(F.col("first_name")), F.lit(",</p><p>Your lessons of "),
+        F.date_format("report_day", "yyyy-MM-dd"), F.lit(":</p>"),
+        section("Attendance registers to complete:", "incomplete", "All attendance registers are complete."),
+        section("Marks that need an assessment type:", "unweighted", "All marks have an assessment type."))
+    return digest.join(names, "staff_email", "left").select(
+        "report_day", "staff_email", to.alias("send_to"), "first_name", body.alias("body"))
+
+
+def teacher_mail_outbox(mail: DataFrame, sender: str) -> DataFrame:
+    """Outbox rows of the daily teacher messages, with the columns of :func:`report_outbox`. Nothing is sent."""
+    day = F.date_format("report_day", "yyyy-MM-dd")
+    return mail.select(
+        F.concat_ws("|", F.lit("teacher_daily"), day, F.col("staff_email")).alias("campaign_id"),
+        F.lit("teacher_daily").alias("report_key"), F.col("report_day").alias("report_date"), F.col("staff_email").alias("owner"),
+        F.lit(sender).alias("email_from"), F.col("send_to").alias("email_to"), F.array().cast("array<string>").alias("email_cc"),
+        F.concat(F.lit("Your lessons of "), day).alias("subject"), F.col("body").alias("html_body"),
+        F.lit("pending").alias("status"), F.lit(None).cast("string").alias("error_msg"))
+
+
+# ---------------------------------------------------------------- re-runs
+
+def pending_reports(report_dates, active: DataFrame, unweighted: DataFrame, detail: DataFrame, stored: DataFrame,
+                    cfg: SchoolConfig = DEFAULT) -> DataFrame:
+    """Documents due on the given dates that no stored run produced, with the number of failed runs so far.
+
+    Weekly reports are due on Fridays. The dates and the programmes with a
+    coordinator are short lists, so every owner's due dates are cut from a
+    literal list instead of joined.
+    """
+    days = sorted(set(_days(report_dates)))
+
+    def dates(ds) -> Column:
+        return F.array(*[F.lit(d) for d in ds]).cast("array<date>")
+
+    fridays = dates([d for d in days if d.weekday() == 4])
+    progs = coordinator_programmes(active).filter(F.col("programme_code").isNotNull()).select(F.col("programme_code").alias("owner"))
+
+    def due(df: DataFrame, key: str, on: Column) -> DataFrame:
+        return df.select(F.lit(key).alias("report_key"), F.explode(on).alias("report_date"), "owner")
+
+    def since(first: str) -> Column:
+        return F.filter(fridays, lambda d: d >= F.col(first))
+
+    def one_day(df: DataFrame, key: str, col: str, listed: Column) -> DataFrame:
+        return df.filter(F.array_contains(listed, F.col(col))).select(
+            F.lit(key).alias("report_key"), F.col(col).alias("report_date"), "owner").distinct()
+
+    u = unweighted.withColumnRenamed("programme_code", "owner").join(progs, "owner", "left_semi")
+    first_entry = u.filter(F.col("report_date") >= F.lit(cfg.year_start)).groupBy("owner").agg(F.min("report_date").alias("first"))
+    first_lesson = unweighted.filter((F.col("lesson_date") >= F.lit(cfg.year_start)) & F.col("staff_email").isNotNull()).groupBy(
+        F.col("staff_email").alias("owner")).agg(F.min("lesson_date").alias("first"))
+    out = (
+        due(progs, "coordinator_daily_attendance", dates(days))
+        .unionByName(one_day(u, "coordinator_daily_assessment", "report_date", dates(days)))
+        .unionByName(due(progs, "coordinator_weekly_attendance", fridays))
+        .unionByName(due(first_entry, "coordinator_weekly_assessment", since("first")))
+        .unionByName(one_day(detail.withColumnRenamed("staff_email", "owner"), "teacher_weekly_attendance", "week_end", fridays))
+        .unionByName(due(first_lesson, "teacher_weekly_assessment", since("first")))
+    )
+    keys = ["report_key", "report_date", "owner"]
+    runs = stored.groupBy(*keys).agg(
+        F.count_distinct("generated_at").alias("failed_runs"), F.bool_or(F.col("document_path").isNotNull()).alias("_stored"))
+    return out.join(runs, keys, "left").filter(~F.coalesce("_stored", F.lit(False))).select(
+        *keys, F.coalesce("failed_runs", F.lit(0)).cast("bigint").alias("failed_runs"))
+
+
 # ---------------------------------------------------------------- calendar
 
 def calendar_buckets(lesson_dates: DataFrame, date_col: str = "lesson_date", cfg: SchoolConfig = DEFAULT) -> DataFrame:
