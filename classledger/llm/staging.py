@@ -21,8 +21,11 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Write a table under the session's shared folder and read it back.
 
     Later steps start from files every executor can read, so a lost executor
-    costs a re-read and not a recomputation.
+    costs a re-read and not a recomputation. For the same reason the session is
+    told to delete shuffle files as soon as the query that wrote them ends;
+    otherwise they fill the executors' disks until the driver collects garbage.
     """
+    df.sparkSession.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
