@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from classledger.llm.components import connected_components
 from classledger.llm.passages import repeated_passages
 from classledger.llm.set_join import first_of_each, near_duplicates
-from tests.llm.corpus import SCHEMA, documents
+from tests.llm.corpus import SCHEMA, documents, words
 
 
 def components(sets: dict, num: int, den: int) -> dict:
@@ -67,3 +68,17 @@ def test_repeated_passages_are_found_with_their_place(spark):
         if len({i for i, _ in places}) > 1:
             for i, k in places:
                 assert any(a <= k and k + 50 <= b for a, b in found.get(i, ())), (i, k)
+
+
+def test_every_version_of_a_passage_finds_its_copy(spark):
+    rng = random.Random(5)
+    passage, rows = words(rng, 60), []
+    for _ in range(100):
+        version = list(passage)
+        for k in rng.sample(range(60), 2):
+            version[k] = words(rng, 1)[0] + "x"
+        rows += [" ".join(words(rng, 40) + version + words(rng, 40)) for _ in range(2)]
+    rng.shuffle(rows)
+    found = repeated_passages(spark.createDataFrame([(i, t, None, "", 0) for i, t in enumerate(rows)], SCHEMA)).collect()
+    whole = {r.doc_id for r in found if r.start_word <= 40 and r.end_word >= 100}
+    assert whole == set(range(200))
