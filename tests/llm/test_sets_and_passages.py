@@ -3,11 +3,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from classledger.llm.components import connected_components
-from classledger.llm.passages import repeated_passages
-from classledger.llm.set_join import first_of_each, near_duplicates
+from classledger.llm.passages import Head, matching_passages, repeated_passages
+from classledger.llm.set_join import first_of_each, near_duplicates, ngram_sequence
 from tests.llm.corpus import SCHEMA, documents, words
 
 
@@ -82,3 +83,13 @@ def test_every_version_of_a_passage_finds_its_copy(spark):
     found = repeated_passages(spark.createDataFrame([(i, t, None, "", 0) for i, t in enumerate(rows)], SCHEMA)).collect()
     whole = {r.doc_id for r in found if r.start_word <= 40 and r.end_word >= 100}
     assert whole == set(range(200))
+
+
+@pytest.mark.parametrize("size", [58, 70, 99, 400])
+def test_changed_words_side_by_side_do_not_split_a_passage(size):
+    rng = random.Random(size)
+    passage = words(rng, size)
+    edited = passage[:size // 2 - 1] + ["new1", "new2"] + passage[size // 2 + 1:]
+    one, other = (ngram_sequence(" ".join(words(rng, 300) + p + words(rng, 300)), 5) for p in (passage, edited))
+    found = matching_passages(one, Head(other), 46, 0.8)
+    assert len(found) == 1 and np.allclose(found[0], (300, 296 + size) * 2, atol=1)
