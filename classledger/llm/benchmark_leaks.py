@@ -66,7 +66,7 @@ class WindowIndex:
         """
         words = normalised_words(text)
         ids = np.fromiter((self.words.get(w, 0) for w in words), np.uint64, len(words))
-        stretches: dict[str, list[list[int]]] = defaultdict(list)
+        places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, hashes in self.hashes.items():
             if len(ids) < n:
                 continue
@@ -74,12 +74,18 @@ class WindowIndex:
             place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             for i in np.flatnonzero(hashes[place] == found).tolist():
                 for item in self.items.get(tuple(ids[i:i + n].tolist()), ()):
-                    own = stretches[item]
-                    if own and i <= own[-1][1]:
-                        own[-1][1] = max(own[-1][1], i + n)
-                    else:
-                        own.append([i, i + n])
-        return len(words), sorted((a, b, item) for item, own in stretches.items() for a, b in own)
+                    places[item].append((i, i + n))
+        stretches = []
+        for item, own in places.items():
+            # An item id can have windows of several lengths, each found from the left.
+            start, end = min(own)
+            for a, b in sorted(own):
+                if a > end:
+                    stretches.append((start, end, item))
+                    start = a
+                end = max(end, b)
+            stretches.append((start, end, item))
+        return len(words), sorted(stretches)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id",

@@ -58,3 +58,11 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     want = {i: (t, 0) for i, t, *_ in rows}
     want |= {i: (f"own line number {i} of this page\nmore {i} text", 1) for i in range(12)}
     assert got == want
+
+
+def test_texts_of_one_item_id_with_short_and_long_windows(spark):
+    long = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"{long} and then some short item", "s", "", 0), (2, f"short item then {long}", "s", "", 0)], SCHEMA)
+    for texts in (["short item", long], [long, "short item"]):
+        items = spark.createDataFrame([(None, t) for t in texts], "item_id bigint, text string").coalesce(1)
+        assert {r.doc_id: r.n_hit for r in find_leaks(docs, items).collect()} == {1: 12, 2: 12}
