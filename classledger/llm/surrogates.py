@@ -49,9 +49,16 @@ ANY = f"(?:{TYPES['email']})|{OTHERS}"
 
 # Characters that stand for each other, so case, script and the look of words are kept.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-             "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ")
+             "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ",
+             "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "бвгдзклмнпрст", "БВГДЗКЛМНПРСТ",
+             "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "աբգդեզթիլխկհմնշոպսվտր", "ԱԲԳԴԵԶԹԻԼԽԿՀՄՆՇՈՊՍՎՏՐ",
+             "BCDFGHJKLMNPQRSTVWXYZ", "bcdfghjklmnpqrstvwxyz")
 LIKE = ("[0-9]", "[aeiouàáâäèéêëìíîïòóôöùúûü]", "[a-zß-ÿ]", "[AEIOUÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ]", "[A-ZÀ-Þ]",
-        "[аеёиоуыэюя]", "[а-я]", "[АЕЁИОУЫЭЮЯ]", "[А-Я]")
+        "[аеёиоуыэюя]", "[а-я]", "[АЕЁИОУЫЭЮЯ]", "[А-Я]",
+        # The other letters of these scripts, further scripts, and Latin letters for all that is left.
+        *(rf"[\p{{Is{script}}}&&\p{{{case}}}]" for script in ("Latin", "Cyrillic", "Greek", "Armenian") for case in ("Ll", "Lu")),
+        r"\p{Lu}", r"\p{L}")
+DRAWS = 3  # surrogates of a value's own length that are tried before longer ones
 
 
 def type_of(value: Column) -> Column:
@@ -72,11 +79,12 @@ def same_format(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def surrogate(value: Column, kind: Column, digest: Column) -> Column:
-    """The surrogate that a digest gives a value.
+def surrogate(value: Column, kind: Column, digest: Column, longer: int = 0) -> Column:
+    """The surrogate that a digest gives a value, with ``longer`` characters more than its format has.
 
     Addresses keep their top-level domain, phone numbers their country code, IP
-    addresses stay valid, and persons get a given name of their gender and script.
+    addresses stay valid and never get longer, and persons get a given name of their
+    gender and script.
     """
     ends = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[\x20(-])", 0)
@@ -87,13 +95,15 @@ def surrogate(value: Column, kind: Column, digest: Column) -> Column:
     script = F.when(value.rlike(r"\p{IsCyrillic}+$"), F.lit("cyrillic")).otherwise("latin")
     given = reduce(lambda rest, x: F.when((woman == (x[0][0] == "f")) & (script == x[0][1]), F.get(F.array(*map(F.lit, x[1])), pick(digest, F.lit(30), len(x[1])))).otherwise(rest),
                    GIVEN_NAMES.items(), F.lit(""))
-    last = same_format(F.element_at(names, -1), digest)
+    last = F.element_at(names, -1)
+    last = same_format(F.concat(last, F.repeat(F.lower(F.substring(last, 1, 1)), F.lit(longer))), digest)
+    digits = F.lit("0" * longer)
     return (
-        F.when(kind == "email", F.concat(same_format(F.substring(value, F.lit(1), F.char_length(value) - F.char_length(ends)), digest), ends))
-        .when(kind == "phone", F.concat(code, same_format(F.substring(value, F.char_length(code) + 1, F.char_length(value)), digest)))
+        F.when(kind == "email", F.concat(same_format(F.concat(F.lit("x" * longer), F.substring(value, F.lit(1), F.char_length(value) - F.char_length(ends))), digest), ends))
+        .when(kind == "phone", F.concat(code, same_format(F.concat(F.substring(value, F.char_length(code) + 1, F.char_length(value)), digits), digest)))
         .when(kind == "ip", octets)
         .when(kind == "person", F.concat(title, F.when(F.size(names) > 1, F.concat(given, F.lit(" "))).otherwise(""), last))
-        .otherwise(same_format(value, digest))
+        .otherwise(same_format(F.concat(value, digits), digest))
     )
 
 
@@ -102,13 +112,15 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 
     Each round draws for the values still without one. A draw that is a real
     value or already given is void, and of equal draws the smallest value keeps
-    it. The number of open values is all that reaches the driver.
+    it. After ``DRAWS`` rounds each round draws longer surrogates than the one
+    before, so values of a short format get one too when the format runs out.
+    The number of open values is all that reaches the driver.
     """
     left, attempt, given = stage(values.select("value", type_of(F.col("value")).alias("kind")), "entities"), 0, None
     real = left.select(F.col("value").alias("drawn"))
     while True:
         digest = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), F.col("value")), 512)
-        drawn = stage(left.withColumn("digest", digest).select("value", "kind", surrogate(F.col("value"), F.col("kind"), F.col("digest")).alias("drawn")), "draws")
+        drawn = stage(left.withColumn("digest", digest).select("value", "kind", surrogate(F.col("value"), F.col("kind"), F.col("digest"), max(0, attempt + 1 - DRAWS)).alias("drawn")), "draws")
         free = drawn.join(real, "drawn", "left_anti")
         if given is not None:
             free = free.join(given.select("drawn"), "drawn", "left_anti")
