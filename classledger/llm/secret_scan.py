@@ -29,13 +29,17 @@ WINDOW = 20
 # class: its characters, and the bits per character from which a window counts as random
 CLASSES = {
     "hex": ("0123456789abcdef", 2.8),
+    "upper hex": ("0123456789ABCDEF", 2.8),
+    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567=", 3.4),
     "base36": ("0123456789abcdefghijklmnopqrstuvwxyz_-", 3.6),
+    "upper base36": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_-", 3.6),
     "base64": ("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/=_-", 3.8),
 }
 ALLOWED = (
     r"[^0-9]*",  # words, also joined ones
     r"[0-9_=/+-]*",  # numbers and rulers
     r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
+    r"[0-9A-F]{8}(-[0-9A-F]{4}){3}-[0-9A-F]{12}",
     r".*EXAMPLE.*",  # keys from documentation
 )
 

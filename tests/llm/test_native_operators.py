@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -116,3 +117,25 @@ def test_mined_rules_block_their_token_combination(spark):
     labels = [(i, 0 if i % 4 == 3 else 1, 0) for i in range(300)]
     found = judge_urls(spark.createDataFrame(pages, "page_id int, url string"), spark.createDataFrame(labels, "doc_id int, quality int, toxic int"), min_confidence=0.9)
     assert {r.page_id for r in found.filter("verdict = 'block'").collect()} == {i for i in range(400) if i % 4 == 3}
+
+
+def test_upper_case_keys_are_secrets(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(3)
+    alphabets = {"hex": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"}
+    rows = [(i, "key " + "".join(rng.choices(a, k=size)), kind, "", 0)
+            for i, (kind, a, size) in enumerate((k, a, n) for k, a in alphabets.items() for n in (20, 32, 40) for _ in range(300))]
+    rows.append((-1, "id 3F2504E0-4F89-41D3-9A0C-0305E82C3301", "uuid", "", 0))
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA)).groupBy("source").agg(F.avg((F.size("secrets") > 0).cast("int"))).collect()
+    share = dict(map(tuple, found))
+    assert share["hex"] > 0.95 and share["base32"] > 0.95 and share["uuid"] == 0
+
+
+def test_every_name_gets_a_surrogate(spark):
+    # The people are made up for the test.
+    names = ["Παπαδόπουλος", "Սարգսյան", "Łęćżą", "Їжак"] + [c + v for c in "BCDFGHJKLMNPQRSTVWXYZ" for v in "aeiou"]
+    rows = [(i, f"Mr {name}", None, "", 0) for i, name in enumerate(names)]
+    got = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, SCHEMA), "k").collect()}
+    assert len(set(got.values())) == len(names) and not set(got.values()) & {t for _, t, *_ in rows}
+    assert re.fullmatch("Mr [Α-Ω][α-ω]{11}", got[0]) and re.fullmatch("Mr [Ա-Ֆ][ա-ֆ]{7}", got[1])
+    assert not set(got[2][3:]) & set(names[2]) and re.fullmatch("Mr [А-Я][а-я]{3}", got[3])
