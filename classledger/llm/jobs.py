@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from classledger.llm.benchmark_leaks import find_leaks
 from classledger.llm.boilerplate import remove_shared_lines
+from classledger.llm.filter_audit import audit_filters
+from classledger.llm.minhash import minhash_duplicates
 from classledger.llm.mixing import mix
 from classledger.llm.passages import repeated_passages
 from classledger.llm.quality import apply_quality_rules
 from classledger.llm.secret_scan import find_secrets, listed
 from classledger.llm.set_join import near_duplicates
 from classledger.llm.surrogates import replace_personal_data
+from classledger.llm.target_sampling import resample
 from classledger.llm.url_rules import judge_urls
 
 # Set this to a secret of your own: who knows it can test guesses of replaced values.
@@ -83,3 +86,18 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     found = find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_minhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near-duplicates by MinHash: 5-word shingles, Jaccard similarity of 0.85 or more."""
+    return minhash_duplicates(table(spark, root, "documents"), 5, (85, 100), keep=["doc_id"])
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order they could run in, by language."""
+    return audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, with the rank of the twentieth of them drawn for its likeness to the benchmark."""
+    return resample(table(spark, root, "documents"), table(spark, root, "benchmark"), keep=["doc_id"])
