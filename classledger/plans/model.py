@@ -251,7 +251,7 @@ class School:
         from classledger.plans import register as reg
 
         return reg.assessment_lessons(
-            self.current_marks, self.teaching_groups, self.students, self.staff_assignments,
+            self.current_marks, self.teaching_groups, self.students, self.student_memberships, self.staff_assignments,
             self.lessons, self.timetable, self.lesson_staff, self.staff, self.programmes, self.cfg,
         )
 

@@ -119,26 +119,27 @@ def teacher_week_summary(register: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- assessment
 
-def assessment_lessons(marks: DataFrame, groups: DataFrame, students: DataFrame,
+def assessment_lessons(marks: DataFrame, groups: DataFrame, students: DataFrame, memberships: DataFrame,
                        assignments: DataFrame, lessons: DataFrame, timetable: DataFrame, lesson_staff: DataFrame,
                        staff: DataFrame, programmes: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """Per local entry day, group and lesson date: whether a mark lacks a weight, the modal programme and the teacher.
 
-    The programme is the most frequent one among the students marked in that
-    unit (NULL counts and wins outright but loses ties); the teacher is one
+    The programme is the most frequent one among the group's members on the
+    lesson date, with marks or without (NULL counts and wins outright but loses
+    ties); the teacher is one
     assigned to the group on the lesson date, preferring one who taught the
     group's lesson that day, then the lowest staff id.
     """
     unit = ["report_date", "group_id", "lesson_date"]
     m = marks.filter(F.col("group_id").isNotNull() & F.col("created_at_src").isNotNull()).select(
-        local_date("created_at_src", cfg.zone).alias("report_date"), "group_id", "lesson_date", "student_id",
+        local_date("created_at_src", cfg.zone).alias("report_date"), "group_id", "lesson_date",
         F.col("weight_pct").isNull().alias("_unw"),
     )
     units = m.groupBy(*unit).agg(F.bool_or("_unw").alias("has_unweighted"))
     days = units.select("group_id", "lesson_date").distinct()
-    marked = m.select(*unit, "student_id").distinct().join(
-        students.select("student_id", "programme_code"), "student_id")
-    prog = modal_value(marked, unit, "programme_code", count_nulls=True)
+    members = valid_on(days, memberships.select("group_id", "student_id", "valid_from", "valid_to"), "group_id", "lesson_date")
+    members = members.join(students.select("student_id", "programme_code"), "student_id")
+    prog = modal_value(members, ["group_id", "lesson_date"], "programme_code", count_nulls=True)
     prog = prog.join(programmes, "programme_code", "left")
     cands = valid_on(days, assignments.select("group_id", "staff_id", "valid_from", "valid_to"), "group_id", "lesson_date")
     taught = (
@@ -154,7 +155,7 @@ def assessment_lessons(marks: DataFrame, groups: DataFrame, students: DataFrame,
     teacher = teacher.join(staff.select("staff_id", "staff_name", F.col("email").alias("staff_email")), "staff_id", "left")
     out = (
         units.join(groups.select("group_id", "group_name"), "group_id")
-        .join(prog, unit, "left")
+        .join(prog, ["group_id", "lesson_date"], "left")
         .join(teacher, ["group_id", "lesson_date"], "left")
     )
     return out.select(

@@ -69,9 +69,11 @@ def test_assessment_lessons_match_python(school):
     group_name = {r.group_id: r.group_name for r in school.teaching_groups.collect()}
     programme = {r.student_id: r.programme_code for r in school.students.collect()}
     staff = {r.staff_id: (r.staff_name, r.email) for r in school.staff.collect()}
-    assigned = defaultdict(list)
+    assigned, members = defaultdict(list), defaultdict(list)
     for r in school.staff_assignments.collect():
         assigned[r.group_id].append((r.staff_id, r.valid_from, r.valid_to))
+    for r in school.student_memberships.collect():
+        members[r.group_id].append((r.student_id, r.valid_from, r.valid_to))
     group_of = {r.schedule_id: r.group_id for r in school.timetable.collect()}
     lesson_at = {r.lesson_id: (group_of.get(r.schedule_id), r.lesson_date) for r in school.lessons.collect()}
     taught = {(lesson_at[r.lesson_id][0], lesson_at[r.lesson_id][1], r.staff_id)
@@ -82,10 +84,12 @@ def test_assessment_lessons_match_python(school):
             continue
         day = m.created_at_src.replace(tzinfo=dt.timezone.utc).astimezone(zone).date()
         units[(day, m.group_id, m.lesson_date)].append(m)
-    want = {}
+    want, by_marks = {}, 0
     for (day, g, d), marks in units.items():
-        students = {m.student_id for m in marks}
-        prog, _ = modal([programme.get(s) for s in students], nulls_count=True)
+        present = [s for s, f, t in members[g] if f <= d and (t is None or d <= t)]
+        prog, _ = modal([programme[s] for s in present], nulls_count=True)
+        # Members without marks decide some of these programmes.
+        by_marks += prog == modal([programme[s] for s in {m.student_id for m in marks}], nulls_count=True)[0]
         code = prog if prog is not None else UNKNOWN_PROGRAMME[0]
         name = PROGRAMMES.get(prog, UNKNOWN_PROGRAMME[1]) if prog is not None else UNKNOWN_PROGRAMME[1]
         cands = sorted({s for s, f, t in assigned[g] if f <= d and (t is None or d <= t)},
@@ -96,7 +100,7 @@ def test_assessment_lessons_match_python(school):
     got = {(r.report_date, r.group_id, r.lesson_date): (r.group_name, r.programme_code, r.programme_name,
                                                          r.has_unweighted, r.staff_email, r.staff_name)
            for r in school.assessment_lessons.collect()}
-    assert len(want) > 0
+    assert 0 < by_marks < len(want)
     assert got == want
 
 
