@@ -14,6 +14,7 @@ from classledger.plans import history, incremental, loads, raw, rosters
 from classledger.plans import reports as rep
 from classledger.plans.model import School
 from classledger.session import configure, new_run_dir
+from classledger.store import Store
 from classledger.sinks import read_back, write_documents, write_monthly, write_table
 from classledger.streaming.attendance import attendance_state, start_attendance_stream
 from classledger.sources.tables import literal_table
@@ -83,20 +84,18 @@ def stream_attendance(spark: SparkSession, landing: str, schema=None, max_files_
                       work_dir: str | None = None) -> DataFrame:
     """Raw attendance landed by a checkpointed stream over a landing folder of feed files.
 
-    The stream consumes the folder's files (one or more fetch days each) in
-    micro-batches; each batch is reduced to one row per (id, date) and load and
-    logged under its batch id, so a replay rewrites its own folder. The state
-    read back is the hash-merge fold of the log and equals the batch landing of
-    the same files whatever the batch sizes. Re-running with the same
-    ``work_dir`` resumes from the checkpoint.
+    The stream takes the folder's files in the order they arrived, one or more
+    fetch days per micro-batch, and merges each batch into the months it touches.
+    The result equals the batch landing of the same files whatever the batch sizes.
+    Running again with the same ``work_dir`` goes on where the last run stopped.
     """
     configure(spark)
     run = work_dir or new_run_dir(spark, "stream")
     if schema is None:
         schema = spark.read.parquet(landing).schema
-    q = start_attendance_stream(spark, landing, schema, f"{run}/log", f"{run}/checkpoint", max_files_per_trigger)
+    q = start_attendance_stream(spark, landing, schema, f"{run}/raw", f"{run}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return attendance_state(spark, f"{run}/log").select(*ATTENDANCE_COLS)
+    return attendance_state(Store(spark, f"{run}/raw")).select(*ATTENDANCE_COLS)
 
 
 ATTENDANCE_COLS = ("id", "attendance_date", "student_id", "lesson_id", "student", "grade", "status", "period_name",

@@ -96,6 +96,16 @@ def fold_loads(rows: DataFrame, keys, fields, order_col: str = "fetch_day") -> D
                       *[F.col(f"_l.{c}").alias(c) for c in LINEAGE])
 
 
+def merge_loads(target: DataFrame, loads: DataFrame, keys, fields) -> DataFrame:
+    """Merge one or more whole later loads (one row per key and ``fetch_day``, with lineage) by content hash.
+
+    The stored row counts as the load that last changed it, so one pass gives what
+    merging the loads one by one in the order of their days would.
+    """
+    stored = target.withColumn("fetch_day", F.col("src_day")).select("fetch_day", *keys, *fields, *LINEAGE)
+    return fold_loads(stored.unionByName(loads.select(*stored.columns)), keys, fields)
+
+
 def content_changed(rows: DataFrame, keys, fields, out: str = "_changed", order_col: str = "fetch_day") -> DataFrame:
     """Flag each load row whose content differs from the previous load of its key (first loads included).
 

@@ -8,6 +8,8 @@ from collections import Counter
 from classledger.jobs.operations import ATTENDANCE_COLS, stream_attendance
 from classledger.plans import raw
 from classledger.session import new_run_dir
+from classledger.store import Store
+from classledger.streaming.attendance import attendance_state, merge_batch
 
 SCHEMA = ("fetch_day date, item_pos int, id bigint, student_id bigint, lesson_id bigint, student string, grade int, "
           "attendance_date date, date date, status smallint, period_name string, subject_name string")
@@ -37,3 +39,27 @@ def test_stream_with_a_day_split_over_batches(spark):
     want = rows(raw.land_attendance(everything))
     assert rows(stream_attendance(spark, landing, max_files_per_trigger=1)) == want
     assert rows(stream_attendance(spark, landing, max_files_per_trigger=3)) == want
+
+
+def test_a_batch_rewrites_only_its_months_and_counts_once(spark):
+    def load(day, *items):
+        return spark.createDataFrame([(day, i, *x[:1], 11, 101, "Doe Ann", 5, *x[1:2], None, *x[2:], "S1", "Math")
+                                      for i, x in enumerate(items)], SCHEMA)
+
+    october, november = dt.date(2025, 10, 1), dt.date(2025, 11, 3)
+    store = Store(spark, new_run_dir(spark, "stream-months"))
+    loads = [load(october, (1, october, 0), (2, october, 1)), load(november, (3, november, 0)),
+             load(november + dt.timedelta(1), (3, november, 7)), load(november + dt.timedelta(2), (3, november, 0))]
+    merge_batch(store, loads[0], "a")
+    merge_batch(store, loads[1], "b")
+    before = store.tables()["attendance"][1]
+    later = loads[2].unionByName(loads[3])
+    merge_batch(store, later, "c")
+    assert store.tables()["attendance"][1]["202510"] == before["202510"]
+    done = store.version
+    merge_batch(store, later, "c")
+    again = Store(spark, store.folder)
+    assert again.version == done and again.applied("c") and not again.applied("d")
+    want = loads[0].unionByName(loads[1]).unionByName(later)
+    assert rows(attendance_state(again)) == rows(raw.land_attendance(want))
+    assert rows(again.read("attendance", version=2)) == rows(raw.land_attendance(loads[0]))
