@@ -7,17 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classledger.config import DEFAULT, SchoolConfig
 from classledger.jobs import reports as report_jobs
-from classledger.operators.merge import replace_window, upsert
 from classledger.operators.quality import check_unique as _unique
 from classledger.plans import history, incremental, loads, raw, rosters
 from classledger.plans import reports as rep
 from classledger.plans.model import School
+from classledger.plans.refresh import Refresh, check, ingest
 from classledger.session import configure, new_run_dir
 from classledger.store import Store
 from classledger.sinks import read_back, write_documents, write_monthly, write_table
 from classledger.streaming.attendance import attendance_state, start_attendance_stream
-from classledger.sources.tables import literal_table
+from classledger.sources.tables import Feeds, literal_table
 
 
 def _school(spark: SparkSession, root: str) -> School:
@@ -185,40 +186,35 @@ def first_load(spark: SparkSession, root: str) -> DataFrame:
     return _summary(spark, build_first_core(spark, s, f"{run}/core"), "first_load")
 
 
-def refresh_core(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
-    """Refresh a stored core inside the windows loaded after ``since``: dimensions whole, facts by window, intervals rebuilt.
+def refresh_warehouse(store: Store, feeds: Feeds, as_of, cfg: SchoolConfig = DEFAULT, snapshot_day="2026-03-02") -> list:
+    """Merge the loads up to ``as_of`` that the store lacks and bring the core tables up to date.
 
-    The stored core is first built from the loads up to ``since`` (as a previous
-    night would have left it); then the changed windows of later loads are
-    applied with window replacement for marks and upserts for lessons and
-    attendance, and every table is key-checked before it is written.
+    The new core becomes current as a whole, and only if no table breaks a key or
+    lacks a row it refers to. Returns name, row count and violations of each
+    changed table.
     """
-    s = _school(spark, root)
-    as_of = _last_load_day(s.feeds.attendance) if as_of is None else loads._as_date(as_of)
-    since = as_of - dt.timedelta(days=7) if since is None else loads._as_date(since)
-    run = new_run_dir(spark, "refresh-core")
-    before = School(type(s.feeds)(spark, root), s.cfg, stage_dir=f"{run}/before-stage")
-    for t in ("attendance_feed", "mark_feed", "timetable_feed"):
-        before.feeds._cache[t] = s.feeds.table(t).filter(F.col("fetch_day") <= F.lit(since))
-    summary: list = []
-    stored = {}
-    for name in ("lesson", "attendance_event", "mark_current"):
-        attr, keys = CORE_TABLES[name]
-        stored[name] = _write_checked(spark, getattr(before, attr), keys, f"{run}/before", name, [])
-    windows = {r.endpoint: (r.window_from, r.window_to) for r in loads.changed_windows(_audit(s, True), since, as_of).collect()}
-    for name, (attr, keys) in CORE_TABLES.items():
-        df = getattr(s, attr)
-        if name == "lesson" and "schedule" in windows:
-            lo, hi = windows["schedule"]
-            df = upsert(stored[name], df.filter(F.col("lesson_date").between(F.lit(lo), F.lit(hi))), keys)
-        elif name == "attendance_event" and "attendance" in windows:
-            lo, hi = windows["attendance"]
-            df = upsert(stored[name], df.filter(F.col("attendance_date").between(F.lit(lo), F.lit(hi))), keys)
-        elif name == "mark_current" and "marks" in windows:
-            lo, hi = windows["marks"]
-            df = replace_window(stored[name], df, "lesson_date", lo, hi)
-        _write_checked(spark, df, keys, f"{run}/core", name, summary)
-    return _summary(spark, summary, "refresh_core")
+    ingest(store, feeds, as_of, cfg)
+    run = Refresh(store, feeds, new_run_dir(store.spark, "touched"), cfg, snapshot_day)
+    written = run.run()
+    found = check(run)
+    if not any(bad for _, _, bad in found):
+        store.commit("core", written.values())
+    return found
+
+
+def refresh_core(spark: SparkSession, root: str, since=None, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Refresh the stored core from the loads after ``since``: only rows that a load touched are worked out again.
+
+    ``warehouse`` is the folder of the stored tables. An empty one is first built
+    from the loads up to ``since``, a week before ``as_of`` unless given. One row
+    per table that was written, with the rows in its new files.
+    """
+    configure(spark)
+    store, feeds = Store(spark, warehouse or new_run_dir(spark, "warehouse")), Feeds(spark, root)
+    as_of = _last_load_day(feeds.attendance) if as_of is None else loads._as_date(as_of)
+    if not store.last("core"):
+        refresh_warehouse(store, feeds, as_of - dt.timedelta(days=7) if since is None else loads._as_date(since))
+    return _summary(spark, refresh_warehouse(store, feeds, as_of), "refresh_core")
 
 
 def nightly_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -27,6 +27,23 @@ def date_islands(points: DataFrame, keys, date_col: str, gap_days: int = 14,
     ).drop("_island")
 
 
+def merge_islands(intervals: DataFrame, keys, gap_days: int = 14, from_col: str = "valid_from",
+                  to_col: str = "valid_to") -> DataFrame:
+    """Unite each key's intervals that overlap or lie at most ``gap_days`` apart.
+
+    With islands of :func:`date_islands` and single new dates (as intervals of one
+    day) this gives the islands of all dates, without the dates inside the old ones.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(from_col, to_col)
+    reached = F.max(to_col).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.datediff(F.col(from_col), reached) > gap_days), 1).otherwise(0)
+    numbered = intervals.select(*keys, from_col, to_col).withColumn("_open", opens).withColumn(
+        "_island", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_island").agg(
+        F.min(from_col).alias(from_col), F.max(to_col).alias(to_col)).drop("_island")
+
+
 def valid_on(facts: DataFrame, intervals: DataFrame, key, date_col: str,
              from_col: str = "valid_from", to_col: str = "valid_to") -> DataFrame:
     """Point-in-interval join: every interval of the same key containing the date (both ends inclusive, NULL end open).

@@ -196,7 +196,7 @@ def enrolments(raw_students: DataFrame, core_students: DataFrame, core_classes:
 
 # ---------------------------------------------------------------- timetable
 
-def _subject_by_title(core_subjects: DataFrame) -> DataFrame:
+def subject_by_title(core_subjects: DataFrame) -> DataFrame:
     return core_subjects.filter(F.col("subject_title").isNotNull()).groupBy(
         F.col("subject_title").alias("_title")).agg(F.min("subject_id").alias("subject_id"))
 
@@ -210,7 +210,7 @@ def teaching_groups(raw_timetable: DataFrame, core_subjects: DataFrame) -> DataF
     g = _latest(raw_timetable, "group_id").select(
         "group_id", clean_text("group_name").alias("group_name"), clean_text("subject_name").alias("_title")
     )
-    return g.join(_subject_by_title(core_subjects), "_title", "left").select(
+    return g.join(subject_by_title(core_subjects), "_title", "left").select(
         "group_id", "group_name", "subject_id", F.lit(True).alias("active")
     )
 
@@ -220,7 +220,7 @@ def timetable(raw_timetable: DataFrame, core_subjects: DataFrame) -> DataFrame:
         "schedule_id", "group_id", clean_text("subject_name").alias("_title"), clean_text("room").alias("room"),
         "replaced_schedule_id", "schedule_start", "schedule_finish",
     )
-    return s.join(_subject_by_title(core_subjects), "_title", "left").select(
+    return s.join(subject_by_title(core_subjects), "_title", "left").select(
         "schedule_id", "group_id", "subject_id", "room", "replaced_schedule_id", "schedule_start", "schedule_finish"
     )
 
@@ -267,13 +267,13 @@ def attendance_events(raw_attendance: DataFrame, core_students: DataFrame, core_
     )
     a = pick_best(a, ["student_id", "lesson_id"], [F.col("attendance_date").desc(), F.col("attendance_id").desc()])
     a = pick_best(a, ["attendance_id"], [F.col("attendance_date").desc(), F.col("lesson_id").desc()])
-    return a.join(_subject_by_title(core_subjects), "_title", "left").select(
+    return a.join(subject_by_title(core_subjects), "_title", "left").select(
         "attendance_id", "student_id", "lesson_id", "attendance_date", "status_code", "period_id", "subject_id",
         "grade_cohort", "student_name_src",
     )
 
 
-def _group_by_name(core_groups: DataFrame) -> DataFrame:
+def group_by_name(core_groups: DataFrame) -> DataFrame:
     return core_groups.filter(F.col("group_name").isNotNull()).groupBy(
         F.col("group_name").alias("_gname")).agg(F.min("group_id").alias("group_id"))
 
@@ -301,7 +301,7 @@ def mark_fields(raw_marks: DataFrame, core_students: DataFrame, cfg: SchoolConfi
 def resolve_marks(marks: DataFrame, core_groups: DataFrame, core_forms: DataFrame, keep=()) -> DataFrame:
     """Marks with their group and effective weight looked up."""
     f = core_forms.select("form_id", F.col("weight_pct").alias("_form_w"))
-    j = marks.join(_group_by_name(core_groups), "_gname", "left").join(f, "form_id", "left")
+    j = marks.join(group_by_name(core_groups), "_gname", "left").join(f, "form_id", "left")
     return j.select(
         "mark_id", "student_id", "group_id", "period_id", "group_name_snapshot", "lesson_date", "created_at_src",
         "value", "assessment", "assessment_scheme", "is_control", "form_id", "form_name_raw", "weight_raw",
@@ -321,13 +321,13 @@ def final_marks(raw_final: DataFrame, core_students: DataFrame, core_subjects: D
     m = raw_final.join(core_students.select(F.col("student_id").alias("id_student")), "id_student", "left_semi")
     m = pick_best(m, ["id"], [F.col("created_date").desc()])
     known = core_subjects.select(F.col("subject_id").alias("_given"), F.lit(True).alias("_known"))
-    by_title = _subject_by_title(core_subjects).withColumnRenamed("subject_id", "_by_title")
+    by_title = subject_by_title(core_subjects).withColumnRenamed("subject_id", "_by_title")
     j = (
         m.withColumn("_given", F.col("subject_id")).withColumn("_title", clean_text("subject_title"))
         .withColumn("_gname", F.col("group_name"))
         .join(known, "_given", "left")
         .join(by_title, "_title", "left")
-        .join(_group_by_name(core_groups), "_gname", "left")
+        .join(group_by_name(core_groups), "_gname", "left")
     )
     return j.select(
         F.col("id").alias("final_mark_id"), F.col("id_student").alias("student_id"), "group_id",

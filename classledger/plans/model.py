@@ -59,8 +59,10 @@ class School:
     """All layers of the warehouse over one set of feeds."""
 
     def __init__(self, feeds: Feeds, cfg: SchoolConfig = DEFAULT, snapshot_day="2026-03-02",
-                 stage_dir: str | None = None):
+                 stage_dir: str | None = None, stored: dict[str, DataFrame] | None = None):
+        """``stored`` holds the departments, staff, parents and classes of an earlier run, whose ids stay as they are."""
         self.feeds = feeds
+        self.stored = stored or {}
         self.cfg = cfg
         self.snapshot_day = snapshot_day
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
@@ -141,7 +143,7 @@ class School:
     # core -----------------------------------------------------------------
     @dimension
     def departments(self) -> DataFrame:
-        return core.departments(self.raw_subjects, self.raw_staff_positions)
+        return core.departments(self.raw_subjects, self.raw_staff_positions, self.stored.get("departments"))
 
     @layer
     def subjects(self) -> DataFrame:
@@ -157,7 +159,7 @@ class School:
 
     @layer
     def staff(self) -> DataFrame:
-        return core.staff(self.raw_staff)
+        return core.staff(self.raw_staff, self.stored.get("staff"))
 
     @dimension
     def staff_departments(self) -> DataFrame:
@@ -165,7 +167,7 @@ class School:
 
     @dimension
     def parents(self) -> DataFrame:
-        return core.parents(self.raw_parents)
+        return core.parents(self.raw_parents, self.stored.get("parents"))
 
     @dimension
     def student_parents(self) -> DataFrame:
@@ -173,7 +175,7 @@ class School:
 
     @dimension
     def classes(self) -> DataFrame:
-        return core.classes(self.raw_classes)
+        return core.classes(self.raw_classes, self.stored.get("classes"))
 
     @dimension
     def class_teachers(self) -> DataFrame:
