@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from classledger.config import DEFAULT, SchoolConfig
 from classledger.jobs import reports as report_jobs
 from classledger.operators.quality import check_unique as _unique
+from classledger.ledger import OUTBOX, RUNS, add_messages, produce_documents
 from classledger.plans import history, incremental, loads, raw, rosters
+from classledger.plans import register as reg
 from classledger.plans import reports as rep
+from classledger.plans.core import LESSON_COLS
 from classledger.plans.model import School
+from classledger.plans.refresh import CORE_TABLES as REFRESHED
 from classledger.plans.refresh import Refresh, check, ingest
 from classledger.session import configure, new_run_dir
 from classledger.store import Store
-from classledger.sinks import read_back, write_documents, write_monthly, write_table
+from classledger.sinks import read_back, write_monthly, write_table
 from classledger.streaming.attendance import attendance_state, start_attendance_stream
 from classledger.sources.tables import Feeds, literal_table
 
@@ -138,13 +142,6 @@ def _write_checked(spark: SparkSession, df: DataFrame, keys, path: str, name: st
     return out
 
 
-def build_core(spark: SparkSession, s: School, path: str) -> list:
-    summary: list = []
-    for name, (attr, keys) in CORE_TABLES.items():
-        _write_checked(spark, getattr(s, attr), keys, path, name, summary)
-    return summary
-
-
 def _summary(spark: SparkSession, rows: list, step: str) -> DataFrame:
     return literal_table(spark, [(step, n, c, v) for n, c, v in rows],
                                  "step string, table_name string, row_count bigint, violations bigint")
@@ -217,39 +214,43 @@ def refresh_core(spark: SparkSession, root: str, since=None, as_of=None, warehou
     return _summary(spark, refresh_warehouse(store, feeds, as_of), "refresh_core")
 
 
-def nightly_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Ingest every source, conform to core, then build the four reports; a failed step withholds the reports."""
-    s = _school(spark, root)
-    run = new_run_dir(spark, "nightly")
-    steps = []
-    try:
-        for name, df, date_col in (
-            ("attendance", s.raw_attendance, "attendance_date"), ("schedule_lessons", s.raw_timetable, "lesson_date"),
-            ("marks_current", s.raw_marks_current, "mark_date"), ("marks_final", s.raw_marks_final, "created_date"),
-        ):
-            write_monthly(df, f"{run}/raw/{name}", date_col)
-            steps.append(("ingest", name, read_back(spark, f"{run}/raw/{name}").count(), 0))
-        for name, df in (("subjects", s.raw_subjects), ("work_forms", s.raw_work_forms), ("students_ref", s.raw_students),
-                         ("staff_ref", s.raw_staff), ("staff_positions", s.raw_staff_positions),
-                         ("parents_ref", s.raw_parents), ("student_parent_links", s.raw_parent_links),
-                         ("classes_ref", s.raw_classes)):
-            write_table(df, f"{run}/raw/{name}")
-            steps.append(("ingest", name, read_back(spark, f"{run}/raw/{name}").count(), 0))
-        write_table(_audit(s, True), f"{run}/raw/load_audit", mode="append")
-        core_summary = build_core(spark, s, f"{run}/core")
-        steps += [("core", n, c, v) for n, c, v in core_summary]
-    except Exception as e:  # a failed load withholds every report
-        steps.append(("failed", type(e).__name__, 0, 1))
-        return literal_table(spark, steps, "step string, table_name string, row_count bigint, violations bigint")
-    docs, rows = report_jobs.documents(s)
-    runs = rep.report_runs(docs, rows, None, s.cfg)
-    pages = rep.report_pages(docs, rows, s.cfg)
-    write_documents(pages.drop("owner_name"), f"{run}/reports/documents")
-    write_table(runs, f"{run}/reports/report_run", mode="append")
-    outbox = rep.report_outbox(rep.render_reports(docs, rows, s.recipients), s.recipients, "reports@school.example")
-    write_table(outbox, f"{run}/reports/email_queue", mode="append")
-    for name in ("report_run", "email_queue"):
-        steps.append(("reports", name, read_back(spark, f"{run}/reports/{name}").count(), 0))
+def report_night(store: Store, feeds: Feeds, as_of: dt.date, cfg: SchoolConfig = DEFAULT, sender: str = "reports@school.example") -> dict[str, int]:
+    """Produce the coordinator and teacher reports due on ``as_of`` from the stored core; returns what is new.
+
+    Daily reports cover the day before, weekly ones the last week whose Friday has
+    come. What an earlier run produced is not produced again.
+    """
+    s = School(feeds, cfg, stage_dir=new_run_dir(store.spark, "reports"))
+    for table, (attr, _, _) in REFRESHED.items():
+        setattr(s, attr, store.read(table).drop("part"))
+    s.lessons = s.lessons_full.select(*LESSON_COLS)
+    monday = as_of - dt.timedelta(days=as_of.weekday() + (7 if as_of.weekday() < 4 else 0))
+    register = s.stage("register", reg.lesson_register(
+        s.lessons, s.timetable, s.teaching_groups, s.student_memberships, s.students, s.attendance_events,
+        s.lesson_staff, s.staff, s.programmes, monday, as_of))
+    s.lesson_register = register
+    docs, rows = report_jobs.documents(s, as_of, monday)
+    docs, rows = s.stage("due_docs", docs), s.stage("due_rows", rows)
+    digest = rep.teacher_daily_digest(register, reg.incomplete_lessons(register), s.unweighted, as_of, cfg)
+    mail = rep.teacher_daily_mail(digest, s.staff, s.active_roles)
+    messages = rep.report_outbox(rep.render_reports(docs, rows, s.recipients), s.recipients, sender)
+    return {RUNS: produce_documents(store, f"{store.folder}/documents", docs, rows, cfg),
+            OUTBOX: add_messages(store, messages.unionByName(rep.teacher_mail_outbox(mail, sender)))}
+
+
+def nightly_run(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Merge the loads up to ``as_of``, refresh the core, then produce the night's reports.
+
+    ``warehouse`` is the folder of the stored tables, kept from night to night. If a
+    core table breaks a constraint, the core stays as it was and no report is made.
+    One row per table written, with the rows in its new files or the new reports.
+    """
+    configure(spark)
+    store, feeds = Store(spark, warehouse or new_run_dir(spark, "warehouse")), Feeds(spark, root)
+    as_of = _last_load_day(feeds.attendance) if as_of is None else loads._as_date(as_of)
+    steps = [("core", *found) for found in refresh_warehouse(store, feeds, as_of)]
+    if not any(bad for *_, bad in steps):
+        steps += [("reports", table, n, 0) for table, n in report_night(store, feeds, as_of).items()]
     return literal_table(spark, steps, "step string, table_name string, row_count bigint, violations bigint")
 
 

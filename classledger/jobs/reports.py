@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classledger.ledger import OUTBOX, RUNS, add_messages, produce_documents
 from classledger.plans import history, students
 from classledger.plans import register as reg
 from classledger.plans import reports as rep
 from classledger.plans.model import School
 from classledger.session import configure, new_run_dir
-from classledger.sinks import read_back, write_documents, write_table
+from classledger.sinks import read_back, write_table
+from classledger.store import Store
 
 
 def _school(spark: SparkSession, root: str) -> School:
@@ -80,10 +82,12 @@ def coordinator_weekly_attendance(spark: SparkSession, root: str) -> DataFrame:
     return rep.coordinator_weekly_attendance(s.weekly_by_staff, s.active_roles)
 
 
-def teacher_daily_digest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def teacher_daily_digest(spark: SparkSession, root: str, as_of=None, redirect: bool = False) -> DataFrame:
+    """Each teacher's incomplete and unweighted lessons by day; with ``redirect`` all are addressed to the director."""
     s = _school(spark, root)
     r = s.lesson_register
-    return rep.teacher_daily_digest(r, reg.incomplete_lessons(r), s.unweighted, as_of, s.cfg)
+    digest = rep.teacher_daily_digest(r, reg.incomplete_lessons(r), s.unweighted, as_of, s.cfg)
+    return digest.withColumn("staff_email", F.lit(rep.director_email(s.active_roles))) if redirect else digest
 
 
 def teacher_weekly_digest(spark: SparkSession, root: str, week_start=None) -> DataFrame:
@@ -108,18 +112,17 @@ def report_pages(spark: SparkSession, root: str) -> DataFrame:
     return rep.report_pages(docs, rows, s.cfg).drop("owner_name")
 
 
-def report_runs(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """Run records of the documents produced now; pages are filed under owner and month, runs appended."""
+def report_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """File the report documents that are not stored yet; returns the run table.
+
+    ``warehouse`` is the folder of the stored tables, which also takes the
+    documents. Without one, everything is produced into a new folder.
+    """
     s = _school(spark, root)
     docs, rows = documents(s)
-    runs = rep.report_runs(docs, rows, stored, s.cfg)
-    out = new_run_dir(spark, "reports")
-    pages = rep.report_pages(docs, rows, s.cfg).join(runs.select("report_key", "report_date", "owner"),
-                                                    ["report_key", "report_date", "owner"], "left_semi")
-    write_documents(pages.drop("owner_name"), f"{out}/documents")
-    write_table(runs, f"{out}/report_run", mode="append")
-    return read_back(spark, f"{out}/report_run").select(
-        "report_key", "report_date", "owner", "programme_name", "page_count", "row_count")
+    store = Store(spark, warehouse or new_run_dir(spark, "reports"))
+    produce_documents(store, f"{store.folder}/documents", docs, rows, s.cfg)
+    return store.read(RUNS).select("report_key", "report_date", "owner", "programme_name", "page_count", "row_count")
 
 
 def render_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +131,14 @@ def render_reports(spark: SparkSession, root: str) -> DataFrame:
     return rep.render_reports(docs, rows, s.recipients)
 
 
-def report_outbox(spark: SparkSession, root: str, sender: str = "reports@school.example", redirect: str | None = None) -> DataFrame:
+def report_outbox(spark: SparkSession, root: str, sender: str = "reports@school.example", redirect: str | None = None,
+                  warehouse: str | None = None) -> DataFrame:
+    """Put the reports' messages into the outbox of ``warehouse`` (or a new one), each once; returns the outbox."""
     s = _school(spark, root)
     docs, rows = documents(s)
-    return rep.report_outbox(rep.render_reports(docs, rows, s.recipients), s.recipients, sender, redirect)
+    store = Store(spark, warehouse or new_run_dir(spark, "reports"))
+    add_messages(store, rep.report_outbox(rep.render_reports(docs, rows, s.recipients), s.recipients, sender, redirect))
+    return store.read(OUTBOX).drop("part")
 
 
 def calendar_buckets(spark: SparkSession, root: str) -> DataFrame:

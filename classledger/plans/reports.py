@@ -53,6 +53,14 @@ def active_roles(roles: DataFrame, staff: DataFrame, programmes: DataFrame) -> D
     )
 
 
+def director_email(active: DataFrame) -> str:
+    """The open director's address, to which reports can be redirected."""
+    found = active.filter((F.col("role") == "director") & F.col("staff_email").isNotNull()).agg(F.min("staff_email")).first()[0]
+    if found is None:
+        raise ValueError("cannot redirect reports: no director is appointed")
+    return found
+
+
 def coordinator_programmes(active: DataFrame) -> DataFrame:
     return active.filter(F.col("role") == "coordinator").select("programme_code").distinct()
 
@@ -451,21 +459,21 @@ def report_pages(docs: DataFrame, rows: DataFrame, cfg: SchoolConfig = DEFAULT)
 
 
 def report_runs(docs: DataFrame, rows: DataFrame, stored: DataFrame | None = None, cfg: SchoolConfig = DEFAULT) -> DataFrame:
-    """One run record per document; documents already in ``stored`` (keyed by owner) are not produced again."""
+    """One run record per document; those that a run in ``stored`` has a path for are not produced again."""
     doc_keys = ["report_key", "report_date", "owner"]
     n = rows.groupBy(*doc_keys).agg(F.count(F.lit(1)).alias("row_count"))
     size = page_size(F.col("report_key"), cfg)
     out = docs.join(n, doc_keys, "left").withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("int"))
     out = out.withColumn("page_count", F.greatest(F.ceil(F.col("row_count") / size), F.lit(1)).cast("int"))
     if stored is not None:
-        out = out.join(stored.select(*doc_keys), doc_keys, "left_anti")
+        out = out.join(stored.filter(F.col("document_path").isNotNull()).select(*doc_keys), doc_keys, "left_anti")
     return out.select(*doc_keys, F.col("owner_name").alias("programme_name"), "page_count", "row_count",
                       document_path().alias("document_path"))
 
 
 def document_path() -> Column:
-    """Folder and file name of a document: ``<owner>/<MMyyyy>/<key>_<yyyy-MM-dd>.pdf`` with '/' replaced by '-'."""
-    name = F.concat(F.col("report_key"), F.lit("_"), F.date_format("report_date", "yyyy-MM-dd"), F.lit(".pdf"))
+    """Folder and file name of a document: ``<owner>/<MMyyyy>/<key>_<yyyy-MM-dd>.json`` with '/' replaced by '-'."""
+    name = F.concat(F.col("report_key"), F.lit("_"), F.date_format("report_date", "yyyy-MM-dd"), F.lit(".json"))
     return F.concat_ws("/", safe_file_name(F.col("owner")), F.date_format("report_date", "MMyyyy"), safe_file_name(name))
 
 
@@ -564,12 +572,7 @@ def teacher_daily_mail(digest: DataFrame, staff: DataFrame, active: DataFrame, r
     The body greets the teacher and lists the day's incomplete lessons, then
     the lessons with unweighted marks; an empty list gives an all-clear sentence.
     """
-    to = F.col("staff_email")
-    if redirect:
-        director = active.filter((F.col("role") == "director") & F.col("staff_email").isNotNull()).agg(F.min("staff_email")).first()[0]
-        if director is None:
-            raise ValueError("cannot redirect the daily teacher mail: no director is appointed")
-        to = F.lit(director)
+    to = F.lit(director_email(active)) if redirect else F.col("staff_email")
 
     def section(title: str, items: str, all_clear: str) -> Column:
         lines = F.array_join(F.transform(items, lambda i: F.concat(F.lit("<li>"), html_escape(i), F.lit("</li>"))), "")

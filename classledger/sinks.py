@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import groupby
+from operator import itemgetter
+
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +37,32 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_documents(pages: DataFrame, root: str) -> None:
-    """File report pages under ``<report_key>/<owner>/<MMyyyy>`` folders ('/' in names replaced by '-')."""
-    out = pages.withColumns({
-        "owner_dir": F.translate(F.col("owner"), "/", "-"),
-        "month_dir": F.date_format("report_date", "MMyyyy"),
-    })
-    out.write.mode("append").partitionBy("report_key", "owner_dir", "month_dir").json(root)
+def file_documents(pages: DataFrame, folder: str) -> DataFrame:
+    """File each document as JSON lines, one per page, under its ``document_path`` in ``folder``.
+
+    A task writes a document page by page to a file of its own and then moves it
+    into place, so a document is there whole or not at all, also when a task is
+    repeated. Returns ``path`` and ``pages`` of the documents filed.
+    """
+
+    def file(batches):
+        places, root = FileSystem.from_uri(folder)
+        rows = ((path, line) for batch in batches for path, line in zip(batch["document_path"], batch["line"]))
+        for path, lines in groupby(rows, key=itemgetter(0)):
+            target, n = f"{root}/{path}", 0
+            draft = f"{target}.{uuid.uuid4().hex[:12]}"
+            places.create_dir(target.rpartition("/")[0], recursive=True)
+            with places.open_output_stream(draft) as out:
+                for _, line in lines:
+                    out.write(line.encode() + b"\n")
+                    n += 1
+            places.move(draft, target)
+            yield pd.DataFrame({"path": [path], "pages": [n]})
+
+    page = F.to_json(F.struct(*[c for c in pages.columns if c != "document_path"]))
+    ordered = pages.select("document_path", "page_no", page.alias("line")).repartition("document_path").sortWithinPartitions(
+        "document_path", "page_no")
+    return ordered.mapInPandas(file, "path string, pages int")
 
 
 def month_of(date_col: str):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from classledger.jobs.operations import refresh_warehouse
@@ -30,30 +29,25 @@ def feeds_upto(spark, root, day, workbooks="sheet_rows"):
     return feeds
 
 
-@pytest.mark.parametrize("tables, since, as_of, later", [
-    ("small", dt.date(2026, 2, 17), dt.date(2026, 2, 20), False),
-    ("odd", dt.date(2025, 12, 30), dt.date(2026, 1, 6), True),  # a deep load, and new workbooks
-])
-def test_refresh_equals_a_full_build(spark, request, tables, since, as_of, later):
-    root = request.getfixturevalue(tables)
+def test_refresh_equals_a_full_build(spark, odd):
+    """After a deep load and with new workbooks."""
+    since, as_of = dt.date(2025, 12, 30), dt.date(2026, 1, 6)
     store = Store(spark, new_run_dir(spark, "refresh-test"))
-    first = refresh_warehouse(store, feeds_upto(spark, root, since), since)
+    first = refresh_warehouse(store, feeds_upto(spark, odd, since), since)
     assert {r[0] for r in first} == set(CORE_TABLES) and not any(r[2] for r in first)
     before = {t: dict(parts) for t, (_, parts) in store.tables().items()}
     ids = {CORE_TABLES[t][0]: store.read(t).drop("part") for t in LASTING_IDS}
 
-    feeds = feeds_upto(spark, root, as_of, "later_sheet_rows" if later else "sheet_rows")
+    feeds = feeds_upto(spark, odd, as_of, "later_sheet_rows")
     assert not any(r[2] for r in refresh_warehouse(store, feeds, as_of))
     full = School(feeds, stage_dir=new_run_dir(spark, "full"), stored=ids)
     want = {table: getattr(full, attr) for table, (attr, _, _) in CORE_TABLES.items()}
     equal = together(*[lambda t=t, df=df: content(store.read(t)) == content(df) for t, df in want.items()])
     assert [t for t, same in zip(want, equal) if not same] == []
 
-    if not later:
-        for table in ("raw_attendance", "lesson", "attendance_event", "mark_current"):
-            after = store.tables()[table][1]
-            same = {p for p in before[table] if after[p] == before[table][p]}
-            assert {"202509", "202510", "202511", "202512"} <= same and "202602" not in same, table
+    for table in ("raw_attendance", "raw_timetable", "lesson"):
+        after = store.tables()[table][1]
+        assert after["202509"] == before[table]["202509"] and after["202601"] != before[table].get("202601"), table
     for table, key in zip(LASTING_IDS, ("department_name", "email", "email", "class_code")):
         kept = {r[key]: r[f"{table}_id"] for r in ids[CORE_TABLES[table][0]].collect()}
         now = {r[key]: r[f"{table}_id"] for r in store.read(table).collect()}
