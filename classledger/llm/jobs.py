@@ -68,12 +68,15 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near-duplicates: 3-word shingles, Jaccard similarity of 0.9 or more."""
-    return near_duplicates(table(spark, root, "documents"), 3, (90, 100), keep=["doc_id"])
+    found = near_duplicates(table(spark, root, "documents"), 3, (90, 100), keep=["doc_id"])
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
-    return apply_quality_rules(table(spark, root, "documents"), keep=["doc_id"])
+    measured = apply_quality_rules(table(spark, root, "documents"), keep=["doc_id"])
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                           "n_lines", "n_capitals")
 
 
 def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,10 @@ found in three steps.
    differ in fewer n-grams than there are blocks. A list holds the sets with the
    same content in the same block, and only sets of similar size share lists, so
    n-grams and passages that many documents have in common link nothing alone.
-2. *Neighbourhoods.* Each list ties its members to its first one. Whatever can
-   be linked is now in one neighbourhood, found without forming pairs.
+2. *Neighbourhoods.* The first set of a list gathers its members. Sets above the
+   threshold share a list, so they meet in the neighbourhood of its first set,
+   which a set joins once however many lists they share. Neighbourhoods are not
+   joined to each other, so they do not grow into one another with the corpus.
 3. *Answers from answers.* Inside a neighbourhood the overlaps of a set with all
    others are derived from those of the set before it by the n-grams in which the
    two differ, and posting lists are skipped up to the sizes that can match.
@@ -159,13 +161,14 @@ def links(ids: list[int], sets: list[np.ndarray], sides: list[int], num: int, de
 
 
 def neighbourhoods(lists: DataFrame) -> DataFrame:
-    """``id`` and ``component`` of the sets tied by index lists (``id``, ``key``)."""
+    """``id`` and ``component`` (the first set of a shared list) for each list of ``lists`` (``id``, ``key``) that a set is in."""
     first = F.first("id").over(Window.partitionBy("key").orderBy("id"))
-    return connected_components(lists.select(F.col("id").alias("a"), first.alias("b")).filter("a != b").distinct())
+    gathered = stage(lists.select("id", first.alias("component")).filter("id != component").distinct(), "gathered")
+    return gathered.unionByName(gathered.select(F.col("component").alias("id"), "component").distinct())
 
 
-def linked(members: DataFrame, n: int, num: int, den: int) -> DataFrame:
-    """Links inside neighbourhoods as edges ``a``, ``b``; ``members`` has ``component``, ``id``, ``size`` and ``text``.
+def linked(members: DataFrame, texts: DataFrame, n: int, num: int, den: int) -> DataFrame:
+    """Links inside neighbourhoods as edges ``a``, ``b``; ``members`` has ``component``, ``id`` and ``size``, ``texts`` ``id`` and ``text``.
 
     A neighbourhood of more than ``BLOCK_NGRAMS`` n-grams is dealt out to parts
     by id, and every pair of parts is compared on its own.
@@ -175,7 +178,8 @@ def linked(members: DataFrame, n: int, num: int, den: int) -> DataFrame:
     dealt = (
         members.join(parts, "component").withColumn("part", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "id", "text")
+        .select("component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "id")
+        .join(texts, "id").select("component", "i", "j", "part", "id", "text")
     )
 
     def compare(batches):
@@ -217,8 +221,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: tuple[int, int] = (8
     near = neighbourhoods(keys.select("id", F.explode("keys").alias("key")))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     near = stage(near.join(sets.select("id", "size"), "id"), "neighbours")
-    members = stage(texts.join(small_side(near), "id"), "neighbourhoods")
-    found = connected_components(linked(members, n, num, den))
+    texts = texts.join(small_side(near.select("id").distinct()), "id", "left_semi")
+    found = connected_components(linked(near, texts, n, num, den))
 
     of_content = sets.join(found, "id", "left").select(
         F.col("content").alias("same"), F.coalesce("component", "id").alias("component"))
