@@ -8,19 +8,25 @@ exactly before anything is removed.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classledger.llm.staging import packed, stage
+from classledger.llm.staging import BROADCAST_ROWS, let, packed, stage
 
 LOG_REGISTERS = 10  # sketch size; standard error 1.04 / sqrt(2 ** LOG_REGISTERS), about 3 %
 NEAR = 0.15  # estimates within this share of the threshold are counted exactly
 
 
-def line_key(line: Column) -> Column:
-    """64-bit hash of a line without its outer blanks; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(bare != "", F.xxhash64(bare))
+def without_blanks(line: Column) -> Column:
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
+
+
+def line_keys(text: Column) -> Column:
+    """64-bit hashes of a text's lines without their outer blanks; 0 for a blank line."""
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: let(
+        without_blanks(line), lambda bare: F.when(bare == "", F.lit(0).cast("long")).otherwise(F.xxhash64(bare))))
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -34,36 +40,53 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(exact.select("line"))
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 8, max_share: float = 0.5, text: str = "text",
-                        site: str = "source", keep: list[str] | None = None) -> DataFrame:
+def marked(body: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``body`` with ``mask``: for each line of ``keys`` whether it is in ``shared``.
+
+    Up to ``BROADCAST_ROWS`` shared lines (8 bytes each) go to every task, and
+    texts are cleaned where they lie. More of them are brought to the texts by
+    a join on the text's digest.
+    """
+    spark = body.sparkSession
+    if shared.count() > BROADCAST_ROWS:
+        per_text = lines.join(shared, "line").groupBy("digest").agg(F.collect_list("line").alias("shared"))
+        joined = body.join(per_text.withColumnRenamed("digest", "same"), F.col("digest") == F.col("same"), "left")
+        return joined.withColumn("mask", F.transform("keys", lambda k: F.coalesce(F.array_contains("shared", k), F.lit(False))))
+    known = spark.sparkContext.broadcast(np.sort(np.array([row.line for row in shared.collect()], np.int64)))
+
+    def is_shared(keys: pa.Array) -> pa.Array:
+        flat = keys.flatten().to_numpy(zero_copy_only=False)
+        at = np.searchsorted(known.value, flat)
+        hit = np.zeros(len(flat), bool)
+        inside = at < len(known.value)
+        hit[inside] = known.value[at[inside]] == flat[inside]
+        ends = np.cumsum(keys.value_lengths().to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hit))
+
+    return body.withColumn("mask", F.arrow_udf(is_shared, "array<boolean>")("keys"))
+
+
+def remove_shared_lines(docs: DataFrame, min_sites: int = 8, text: str = "text", site: str = "source",
+                        keep: list[str] | None = None) -> DataFrame:
     """Every document without the lines that ``min_sites`` sites or more share.
 
     Returns the input columns (or ``keep``) with the new text, and
-    ``n_removed``, the number of lines taken out. A document of which more than
-    ``max_share`` (in characters) is shared is a copy of another document, not a
-    page with boilerplate: it stays as it is, for document deduplication. Null
-    and blank texts stay, lines differ only by more than outer blanks, a null
-    site is a site of its own, and equal rows get equal results.
+    ``n_removed``, the number of lines taken out. Copies of a whole text count
+    for one site, whatever their number, so a text that was only copied keeps
+    its lines; that is left to document deduplication. A text of nothing but
+    shared lines becomes empty. Null and blank texts stay, lines differ only by
+    more than outer blanks, a null site is a site of its own, equal rows get
+    equal results, an empty table gives an empty one, and a text may be of any
+    length.
     """
-    body = docs.select(packed(docs, ("n_removed",), keep), F.col(text).alias("text"), F.xxhash64(text).alias("body"),
-                       F.xxhash64(site).alias("site"))
-    keys = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), line_key), lambda k: k.isNotNull()))
-    lines = stage(body.select("body", "site", F.explode(keys).alias("line")), "lines")
-    shared = spread_lines(lines.select("line", "site"), min_sites)
-    # Texts are matched by their hash, so copies need their lines looked up only once.
-    per_text = lines.select("body", "line").distinct().join(shared, "line").groupBy("body").agg(F.collect_list("line").alias("shared"))
-
-    joined = body.join(per_text.withColumnRenamed("body", "same"), F.col("body") == F.col("same"), "left")
-    split = joined.select("row", "text", "shared", F.when(F.col("shared").isNotNull(), F.split("text", "\n")).alias("parts"))
-    kept = F.filter("parts", lambda x: ~F.coalesce(F.array_contains("shared", line_key(x)), F.lit(False)))
-    cut = mark_cut(split.withColumn("left", kept), max_share)
-    columns = [F.when(F.col("cut"), F.array_join("left", "\n")).otherwise(F.col("text")).alias(c) if c == text else F.col("row")[c].alias(c)
-               for c in cut.select("row.*").columns]
-    return cut.select(*columns, F.when(F.col("cut"), F.size("parts") - F.size("left")).otherwise(0).cast("long").alias("n_removed"))
-
-
-def mark_cut(split: DataFrame, max_share: float) -> DataFrame:
-    """Mark in ``cut`` the texts of which at most ``max_share`` would go."""
-    left = F.char_length(F.array_join("left", ""))
-    whole = F.char_length(F.array_join("parts", ""))
-    return split.withColumn("cut", F.coalesce(left >= (1 - max_share) * whole, F.lit(False)))
+    names = [c for c in (docs.columns if keep is None else keep) if c.lower() != "n_removed"]
+    body = docs.select(packed(docs, ("n_removed", text), keep), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("digest"),
+                       F.xxhash64(site).alias("site"), line_keys(F.col(text)).alias("keys"))
+    texts = body.groupBy("digest").agg(F.min("site").alias("site"), F.any_value(F.array_distinct("keys")).alias("keys"))
+    lines = stage(texts.select("digest", "site", F.explode("keys").alias("line")).filter("line != 0"), "lines")
+    shared = stage(spread_lines(lines.select("line", "site"), min_sites), "shared-lines")
+
+    cut = marked(body, lines, shared).withColumn("n_removed", F.size(F.filter("mask", lambda m: m)).cast("long"))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.get("mask", i)), "\n")
+    new = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
+    return cut.select(*[new.alias(c) if c == text else F.col("row")[c].alias(c) for c in names], "n_removed")

@@ -1,7 +1,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
+import pytest
+
+from classledger.llm import boilerplate
 from classledger.llm.benchmark_leaks import find_leaks, remove_leaks
 from classledger.llm.boilerplate import remove_shared_lines
 from classledger.llm.chats import conversation_log, digest_chats, fold, format_chats, parse, render
@@ -60,6 +64,31 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_shared_lines_equal_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(boilerplate, "BROADCAST_ROWS", broadcast_rows)
+    rng = random.Random(4)
+    pool = [f"line {i}" for i in range(30)] + ["", " \t"]
+    texts = ["\n".join(rng.choice(pool[:rng.choice((4, 32))]) + rng.choice(("", " ")) for _ in range(rng.randint(1, 6))) for _ in range(120)]
+    texts += [texts[0]] * 20 + ["copied everywhere"] * 20 + [None, "", "line 1\n" * 20_000]
+    rows = [(i, t, rng.choice((None, *"abcdefghijk")), "x", 1) for i, t in enumerate(texts)]
+    sites = {}
+    for text in {t for t in texts if t}:
+        # A text counts for one of its sites; which one is the operator's choice, so copies have lines that no such choice decides.
+        for line in {x.strip() for x in text.split("\n")} - {""}:
+            sites.setdefault(line, []).append({s for _, t, s, *_ in rows if t == text})
+    spread = {line for line, of in sites.items() if len({next(iter(s)) for s in of if len(s) == 1}) >= 4}
+    unsure = {line for line, of in sites.items() if line not in spread and len(of) >= 4}
+    assert spread and not unsure & {"copied everywhere"}
+    got = remove_shared_lines(spark.createDataFrame(rows, SCHEMA), min_sites=4).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        lines = (texts[r.doc_id] or "").split("\n")
+        if unsure.isdisjoint(x.strip() for x in lines):
+            left = [x for x in lines if x.strip() not in spread]
+            assert (r.text, r.n_removed) == (texts[r.doc_id] if len(left) == len(lines) else "\n".join(left), len(lines) - len(left))
+
+
 def test_texts_of_one_item_id_with_short_and_long_windows(spark):
     long = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(1, f"{long} and then some short item", "s", "", 0), (2, f"short item then {long}", "s", "", 0)], SCHEMA)
