@@ -5,7 +5,7 @@ by exponential keys (Efraimidis and Spirakis): a document's key is
 ``-ln(u) / quality`` with ``u`` a hash of the document, and documents are taken
 in key order until their words fill the rest. The order is never sorted as a
 whole: words are summed per source and key range, the ranges give the one range
-in which the budget ends, and only that range is sorted.
+in which the budget ends, and only the keys and sizes in that range are sorted.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from classledger.llm.staging import WORD, packed, stage
 
 KEY_RANGES = 4096
+LOG_KEYS = (-8.0, 7.0)  # logarithms of the keys that the ranges divide; 1 key in 3,000 or fewer lies below
 
 
 def word_count(text: Column) -> Column:
@@ -33,6 +34,12 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.05))
 
 
+def key_range(key: Column) -> Column:
+    """Range of a key on a logarithmic scale, so that no range holds much of a source, whatever its quality."""
+    low, high = LOG_KEYS
+    return F.greatest(F.lit(0), F.least(F.floor((F.log(key) - low) / (high - low) * KEY_RANGES), F.lit(KEY_RANGES - 1))).cast("int")
+
+
 def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], max_epochs: float) -> DataFrame:
     """Target of each source: ``share`` of all words, split by weight, at most ``max_epochs`` times the source.
 
@@ -79,11 +86,11 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (3, 1, 2
     sized = docs.select(
         packed(docs, ("size", "source_size", "target", "taken"), keep), F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"), (-F.log(chance) / text_quality(F.col(text))).alias("key"),
-    )
-    key_range = F.least(F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES), F.lit(KEY_RANGES - 1)).cast("int")
-    sized = stage(sized.withColumn("range", key_range), "mix")
+    ).withColumn("range", key_range(F.col("key")))
+    # Only these numbers are stored and sorted; the rows are read again at the end.
+    numbers = stage(sized.select("source", "range", "key", "size"), "mix")
 
-    ranges = stage(sized.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
+    ranges = stage(numbers.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
@@ -103,12 +110,23 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (3, 1, 2
                 F.coalesce("end.range", F.lit(KEY_RANGES)).alias("end"), F.coalesce("end.before", F.lit(0)).alias("before")),
         "mix-cuts")
 
-    placed = sized.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+    # The last key taken in that range, and how many of the equal rows that have it.
     in_order = Window.partitionBy("source").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("before") + F.sum("size").over(in_order) - F.col("size") / 2
-    at_end = placed.filter(F.col("range") == F.col("end")).withColumn("extra", (middle <= F.col("rest")).cast("int"))
-    others = placed.filter(F.col("range") != F.col("end")).withColumn("extra", (F.col("range") < F.col("end")).cast("int"))
-    return others.unionByName(at_end).select(
+    taken = numbers.join(cuts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("end"))).withColumn("middle", middle)
+    last = (
+        taken.filter("middle <= rest").groupBy("source", "key").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("source").agg(F.max(F.struct("key", "n")).alias("last")).select(F.col("source").alias("ends"), "last")
+    )
+    cuts = stage(cuts.join(last, F.col("of").eqNullSafe(F.col("ends")), "left").drop("ends", "before", "rest"), "mix-last")
+
+    placed = sized.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+    tied = F.coalesce((F.col("range") == F.col("end")) & (F.col("key") == F.col("last.key")), F.lit(False))
+    before = (F.col("range") < F.col("end")) | ((F.col("range") == F.col("end")) & F.coalesce(F.col("key") < F.col("last.key"), F.lit(False)))
+    clear = placed.filter(~tied).withColumn("extra", before.cast("int"))
+    place = F.row_number().over(Window.partitionBy("source").orderBy("key"))
+    equal = placed.filter(tied).withColumn("extra", (place <= F.col("last.n")).cast("int"))
+    return clear.unionByName(equal).select(
         "row.*", "size", "source_size", "target",
         ((F.col("epochs") + F.col("extra")) * F.col("size")).cast("long").alias("taken"),
     )
