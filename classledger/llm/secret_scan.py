@@ -4,8 +4,8 @@ Candidate strings are measured with a sliding window. The Shannon entropy of
 each window comes from the counts of the one before: a step changes the count of
 the character that enters and of the one that leaves. A string is a secret if
 one of its windows reaches the entropy that random strings of its character
-class have. Ordinary long words, plain numbers and documented examples are on
-the allow-list.
+class have. Ordinary long words, plain numbers, paths and file names made of
+them, and documented examples are on the allow-list.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ ALLOWED = (
     r"[0-9A-F]{8}(-[0-9A-F]{4}){3}-[0-9A-F]{12}",
     r".*EXAMPLE.*",  # keys from documentation
 )
+SEPARATORS = "[/_=+-]+"
+# What paths, slugs and file names have between separators: words, numbers, and short words with a short number.
+PLAIN_PART = "^(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+|[A-Z]?[a-z]{1,14}[0-9]{1,4})$"
 
 SPAN = "struct<start: int, order: int, kind: string, end: int, value: string>"
 
@@ -94,7 +97,7 @@ def highest_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Colum
 
 def looks_random(value: Column) -> Column:
     """Whether a string that is not on the allow-list is as random as its narrowest character class allows."""
-    allowed = F.lit(False)
+    allowed = F.forall(F.split(value, SEPARATORS), lambda part: part.rlike(PLAIN_PART))
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(f"^(?:{pattern})$")
     random = F.lit(False)
