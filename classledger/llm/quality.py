@@ -73,22 +73,27 @@ def measures(text: Column) -> Column:
 
 
 def distrusted_hosts(measured: DataFrame, host: str = "source", max_rate: float = 0.05) -> DataFrame:
-    """Hosts that lost trust: ``host`` and, per rule, whether its shrunk failure rate is above ``max_rate``.
+    """Hosts that lost trust: ``host`` and, per rule, whether its failure rate is surely above ``max_rate``.
 
-    The prior of a rule has the mean and variance of the hosts' rates; with no
-    variance every host gets the common rate. Only hosts distrusted for at least
-    one rule are returned.
+    The prior of a rule has the mean of the hosts' rates and their variance
+    less what chance adds to the rates of small hosts; if nothing is left, every
+    host gets the common rate. A host is distrusted when its shrunk rate lies a
+    standard deviation above ``max_rate``. Only hosts distrusted for at least one
+    rule are returned.
     """
     fails = [F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items()]
     hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("n"), *fails)
-    moments = hosts.agg(*[x for r in RULES for x in (
+    moments = hosts.agg(F.avg(1 / F.col("n")).alias("chance"), *[x for r in RULES for x in (
         (F.sum(r) / F.sum("n")).alias(f"{r}_mean"), F.coalesce(F.var_samp(F.col(r) / F.col("n")), F.lit(0.0)).alias(f"{r}_var"))])
     judged = hosts.join(F.broadcast(moments))  # one row
     verdicts = []
     for r in RULES:
-        mean, var = F.col(f"{r}_mean"), F.col(f"{r}_var")
+        mean, noise = F.col(f"{r}_mean"), F.col("chance")
+        var = F.when(noise < 1, (F.col(f"{r}_var") - mean * (1 - mean) * noise) / (1 - noise)).otherwise(0.0)
         strength = F.greatest(mean * (1 - mean) / F.greatest(var, F.lit(1e-9)) - 1, F.lit(1.0))
-        verdicts.append(((F.col(r) + mean * strength) / (F.col("n") + strength) > max_rate).alias(f"distrusts_{r}"))
+        rate = (F.col(r) + mean * strength) / (F.col("n") + strength)
+        deviation = F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1))
+        verdicts.append((rate - deviation > max_rate).alias(f"distrusts_{r}"))
     return judged.select("host", *verdicts).filter(" or ".join(f"distrusts_{r}" for r in RULES))
 
 
@@ -101,8 +106,9 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     rule for which their host is distrusted. ``keep`` names the input columns to
     return. The measures serve twice, for the hosts and for the documents; with
     ``store`` they are written in between together with the returned columns,
-    without it they are taken again, which spares the disk a copy of the texts. Null and blank texts have no words and fail; a null host is a host
-    of its own; equal rows get equal verdicts; an empty table gives an empty one.
+    without it they are taken again, which spares the disk a copy of the texts.
+    Null and blank texts have no words and fail; a null host is a host of its
+    own; equal rows get equal verdicts; an empty table gives an empty one.
     """
     row = packed(docs, (*MEASURES, "base_failed", "kept"), keep)
     found = docs.select(row, F.col(host).alias("of"), measures(F.col(text)).alias("found"))

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from classledger.llm.mixing import mix, source_targets
+from classledger.llm.mixing import key_range, mix, source_targets
 from classledger.llm.quality import apply_quality_rules
 from classledger.llm.secret_scan import find_secrets, highest_entropy, listed
 from classledger.llm.surrogates import replace_personal_data
@@ -33,9 +33,11 @@ def test_targets_share_the_excess_by_weight(spark):
 
 
 def test_mix_reaches_its_targets_and_repeats(spark):
-    docs = spark.createDataFrame(documents(), SCHEMA)
+    # Texts of capitals only have the lowest quality; one row comes many times.
+    capitals = [(2000 + i, f"ONLY CAPITALS {i} HERE", "capitals", "", 0) for i in range(300)] + [(3000, "the same row", "equal", "", 0)] * 50
+    docs = spark.createDataFrame(documents() + capitals, SCHEMA)
     rows = mix(docs).collect()
-    assert sorted(rows) == sorted(mix(docs).collect()) if all(r.text for r in rows) else len(rows) == docs.count()
+    assert sorted(rows, key=str) == sorted(mix(docs.repartition(7)).collect(), key=str) and len(rows) == docs.count()
     by_source = {}
     for r in rows:
         assert r.taken in (0, r.size, 2 * r.size)
@@ -67,6 +69,31 @@ def test_only_distrusted_hosts_lose_documents(spark):
     assert kept == {i for i in range(0, 200, 2)} | {1000 + i for i in range(200)}
 
 
+def test_no_key_range_holds_most_of_a_source(spark):
+    chance = (F.col("id") + 0.5) / 100_000
+    for quality in (0.05, 1.0):
+        ranges = spark.range(100_000).select(key_range(-F.log(chance) / quality).alias("r")).groupBy("r").count()
+        assert ranges.agg(F.max("count")).first()[0] < 500
+
+
+def test_few_failures_cost_no_host_its_trust(spark):
+    clean, noisy = "plain words that say something useful here and now again today", "% $ # & * | < > %% $$ words"
+    alone = [(i, noisy if i == 0 else clean, f"h{i % 100}", "", 0) for i in range(1000)]
+    beside_bad_hosts = alone + [(1000 + i, noisy, f"bad{i % 10}", "", 0) for i in range(500)]
+    for rows in (alone, beside_bad_hosts):
+        kept = {r.doc_id for r in apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).filter("kept").collect()}
+        assert kept == set(range(1000))
+
+
+def test_paths_and_file_names_are_no_secrets(spark):
+    # The keys are made up for the test.
+    plain = ["blog/2019/quick-start-guide-for-python", "how-to-build-a-house-in-2024", "images/uploads/IMG_20230401_holiday-photo", "a-1/" * 20_000]
+    keys = ["q7Zx0LmT4vRb9KpW2sYd8NcF", "x7f-93kq_2mz8-r4tw1-9bvc5", "9F86D081884C7D659A2FEAA0C55AD015"]
+    rows = [(i, t, None, "", 0) for i, t in enumerate(plain + keys)]
+    found = {r.doc_id: len(r.secrets) for r in find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: int(i >= len(plain)) for i in range(len(rows))}
+
+
 def test_secrets_and_their_places(spark):
     # All credentials here are made up for the test.
     random, hexes = "q7Zx0LmT4vRb9KpW2sYd8NcF", "0123456789abcdef01234567"
