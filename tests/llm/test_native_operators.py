@@ -128,6 +128,25 @@ def test_surrogates_keep_identity_and_format(spark):
     assert len(ips) == 600 and not ips & {t for _, t, *_ in rows}
 
 
+def test_one_person_keeps_one_surrogate(spark):
+    # People and numbers are made up for the test.
+    texts = ["Mrs. Anna Smith met Mrs. Smith. Anna Smith left.", "Mr Smith called 269-555-3978.", "Dr Ivan Petrov", "Sr Software Engineer",
+             "ISBN 9780306406157, card 4111111111111111", "κυρία Ελένη Παππά", "dijo el Sr. García", "Mr. Tom Smith"]
+    docs = spark.createDataFrame([(i, t, None, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    given, surname = re.fullmatch(r"Mrs\. ([A-Z][a-z]+) ([A-Z][a-z]{4}) met Mrs\. \2\. \1 \2 left\.", got[0]).groups()
+    assert given != "Anna" and given.endswith("a") and surname != "Smith"
+    assert re.fullmatch(rf"Mr {surname} called \d{{3}}-\d{{3}}-\d{{4}}\.", got[1]) and "3978" not in got[1]
+    assert re.fullmatch(r"Dr [A-Z][a-z]+(o|us) [A-Z][a-z]{5}", got[2]) and "Petrov" not in got[2]
+    assert got[3] == texts[3]
+    card = re.fullmatch(r"ISBN 9780306406157, card (\d{16})", got[4])[1]
+    doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(card))]
+    assert card != "4111111111111111" and sum(x - 9 * (x > 9) for x in doubled) % 10 == 0
+    assert re.fullmatch("κυρία [Α-Ω][α-ωί]+α [Α-Ω][α-ω]{4}", got[5]) and "Ελένη" not in got[5]
+    assert got[6].startswith("dijo el Sr. ") and "García" not in got[6]
+    assert re.fullmatch(rf"Mr\. [A-Z][a-z]+(o|us) {surname}", got[7])
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/x?y", "https://example.com/de/1#t", "http://sub.org/fr/", "ftp://other.io", None, "no scheme", "http://x.net/a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
