@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classledger.ledger import OUTBOX, RUNS, add_messages, produce_documents
-from classledger.plans import history, students
+from classledger.plans import history, quarantine, raw, staffing, students
 from classledger.plans import register as reg
 from classledger.plans import reports as rep
 from classledger.plans.model import School
@@ -199,3 +199,40 @@ def teacher_daily_mail(spark: SparkSession, root: str, report_day=dt.date(2026,
     mail = s.stage("teacher_daily_mail", rep.teacher_daily_mail(digest, s.staff, s.active_roles, redirect))
     write_table(rep.teacher_mail_outbox(mail, sender), f"{new_run_dir(spark, 'reports')}/email_queue", mode="append")
     return mail
+
+
+def school_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly absence rates of the school, its programmes, cohorts and classes, for the director."""
+    s = _school(spark, root)
+    return students.school_overview(s.attendance_events, s.students, s.enrolments)
+
+
+def report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """End-of-period report card of every student with final marks."""
+    s = _school(spark, root)
+    return students.report_cards(s.final_marks, s.subjects, s.attendance_events, s.students, s.enrolments, s.class_teachers, s.staff)
+
+
+def timetable_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change log of the published timetable, load by load."""
+    return history.timetable_changes(_school(spark, root).feeds.timetable)
+
+
+def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Lessons that book a teacher, student or room twice at the same time."""
+    s = _school(spark, root)
+    return staffing.timetable_clashes(s.stage("bookings", staffing.lesson_bookings(
+        s.lessons, s.lesson_staff, s.staff, s.timetable, s.student_memberships, s.raw_timetable)))
+
+
+def cover_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Lessons each teacher took for colleagues or had taken by them, by month."""
+    s = _school(spark, root)
+    return staffing.cover_statement(s.lessons, s.lesson_staff, s.staff)
+
+
+def fact_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance and marks that never reach the core tables, with the reason."""
+    s = _school(spark, root)
+    return quarantine.fact_quarantine(s.raw_attendance, s.raw_marks_current, s.raw_marks_final, s.feeds.attendance,
+                                      raw.final_mark_items(s.feeds.payloads, s.cfg), s.students, s.lessons)

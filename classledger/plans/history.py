@@ -1,4 +1,4 @@
-"""What the loads did over time: changes of marks and the completion of attendance registers.
+"""What the loads did over time: changes of marks and of the timetable, and the completion of attendance registers.
 
 A feed keeps every load, so the state of a fact table after each load follows
 from the time each landed row was valid. All loads are worked out in one pass;
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classledger.config import DEFAULT, SchoolConfig
+from classledger.functions.dates import week_monday
+from classledger.functions.text import strip
 from classledger.functions.values import status_code
 from classledger.operators.temporal import leading_versions
 from classledger.plans import core, raw
@@ -122,3 +124,36 @@ def register_completion(history: DataFrame, lessons: DataFrame, lesson_staff: Da
     teachers = lesson_teachers(lesson_staff, staff).select("lesson_id", "staff_email")
     return done.join(lessons.select("lesson_id", "lesson_date"), "lesson_id").join(teachers, "lesson_id", "left").select(
         "lesson_id", "lesson_date", "staff_email", "completed_on", F.datediff("completed_on", "lesson_date").alias("days_open"))
+
+
+# ---------------------------------------------------------------- timetable
+
+def timetable_changes(feed: DataFrame) -> DataFrame:
+    """Lessons cancelled, added or changed between two loads that published the same week.
+
+    Each load's weeks are known from one small table, so a lesson's next and
+    previous loads tell all three kinds of change in one pass over the lessons.
+    """
+    content = F.struct(F.nullif(strip("room"), F.lit("")).alias("room"), F.col("lesson_start").alias("start"),
+                       F.col("lesson_finish").alias("finish"), F.array_sort(F.map_keys("staff_map")).alias("staff"))
+    rows = raw.timetable_plain_rows(feed).select("lesson_id", "lesson_date", "fetch_day", week_monday("lesson_date").alias("week"), content.alias("now"))
+    in_week = Window.partitionBy("week").orderBy("fetch_day")
+    loads = rows.select("week", "fetch_day").distinct().withColumns(
+        {"_before": F.lag("fetch_day").over(in_week), "_after": F.lead("fetch_day").over(in_week)})
+    of_lesson = Window.partitionBy("lesson_id", "lesson_date").orderBy("fetch_day")
+    r = rows.join(loads, ["week", "fetch_day"]).withColumns({
+        "_last": F.lag(F.struct("fetch_day", "now")).over(of_lesson), "_next": F.lead("fetch_day").over(of_lesson)})
+    none = F.lit(None).cast(rows.schema["now"].dataType)
+
+    def change(kind: str, day: str, old: Column, new: Column) -> Column:
+        return F.struct(F.col(day).alias("fetch_day"), F.lit(kind).alias("change"), old.alias("old"), new.alias("new"))
+
+    was_there = F.col("_last.fetch_day").eqNullSafe(F.col("_before"))
+    found = F.array(
+        F.when(F.col("_before").isNotNull() & ~was_there, change("added", "fetch_day", none, F.col("now"))),
+        F.when(F.col("_before").isNotNull() & was_there & ~F.col("_last.now").eqNullSafe(F.col("now")),
+               change("changed", "fetch_day", F.col("_last.now"), F.col("now"))),
+        F.when(F.col("_after").isNotNull() & ~F.col("_next").eqNullSafe(F.col("_after")), change("cancelled", "_after", F.col("now"), none)))
+    out = r.select("lesson_id", "lesson_date", F.explode(F.array_compact(found)).alias("_c"))
+    sides = [F.col(f"_c.{side}.{c}").alias(f"{side}_{c}") for c in ("room", "start", "finish", "staff") for side in ("old", "new")]
+    return out.select("_c.fetch_day", "lesson_id", "lesson_date", "_c.change", *sides)

@@ -1,8 +1,8 @@
-"""Student follow-up: grade book, and absences for the homeroom teacher and parents."""
+"""Student follow-up: grade book, report cards, absence rates, and absences for the homeroom teacher and parents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classledger.functions.dates import week_monday
@@ -61,3 +61,52 @@ def homeroom_absences(events: DataFrame, students: DataFrame, enrolments: DataFr
                 F.coalesce("_given", "_teacher").alias("homeroom_email"),
                 F.coalesce("_emails", F.array().cast("array<string>")).alias("parent_emails"))
     )
+
+
+def school_overview(events: DataFrame, students: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Weekly absence rate of the school and of each programme, cohort and class, with the change since its last week.
+
+    Events are summed per student and week before anything is joined, so each
+    level counts students without a distinct.
+    """
+    weekly = events.filter("status_code != 0").groupBy(week_monday("attendance_date").alias("week_start"), "student_id").agg(
+        F.count(F.lit(1)).alias("lessons"), F.count_if(F.col("status_code") == 7).alias("absent"))
+    people = students.select("student_id", "programme_code", F.col("cohort").cast("string").alias("cohort")).join(
+        enrolments.groupBy("student_id").agg(F.collect_set("class_code").alias("classes")), "student_id", "left")
+
+    def unit(level: str, name) -> Column:
+        return F.struct(F.lit(level).alias("level"), name.alias("unit"))
+
+    fixed = F.array(unit("school", F.lit("all")), unit("programme", F.col("programme_code")), unit("cohort", F.col("cohort")))
+    classes = F.transform(F.coalesce("classes", F.array().cast("array<string>")), lambda c: unit("class", c))
+    rates = (
+        weekly.join(people, "student_id", "left").withColumn("_u", F.explode(F.concat(fixed, classes))).filter("_u.unit is not null")
+        .groupBy("week_start", "_u.level", "_u.unit")
+        .agg(F.count(F.lit(1)).alias("students"), F.sum("lessons").alias("lessons"), F.sum("absent").alias("absent"))
+    )
+    # Tenths of a percent, rounded half up in whole numbers.
+    rates = rates.withColumn("percent_absent", (F.expr("(2000 * absent + lessons) div (2 * lessons)") / 10).cast("decimal(5,1)"))
+    before = F.lag("percent_absent").over(Window.partitionBy("level", "unit").orderBy("week_start"))
+    return rates.withColumn("change", (F.col("percent_absent") - before).cast("decimal(5,1)"))
+
+
+def report_cards(final_marks: DataFrame, subjects: DataFrame, events: DataFrame, students: DataFrame, enrolments: DataFrame,
+                 class_teachers: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per period and student with a final mark: all final marks by subject, attendance, class and homeroom teacher."""
+    keys = ["period_id", "student_id"]
+    titled = final_marks.filter("period_id is not null").join(subjects.select("subject_id", F.col("subject_title").alias("subject")), "subject_id", "left")
+    mark = F.struct("subject", F.col("group_name_snapshot").alias("group_name"), F.col("final_criterion_raw").alias("criterion"),
+                    F.col("assessment_scheme").alias("scheme"), "value")
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("subject").isNull().alias("last"), "subject", "final_mark_id", mark.alias("mark"))))
+    cards = titled.groupBy(*keys).agg(F.transform(ordered, lambda m: m["mark"]).alias("marks"))
+    attended = events.filter("period_id is not null and status_code != 0").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lessons"), F.count_if(F.col("status_code") == 7).alias("absent"),
+        F.count_if(F.col("status_code").isin(2, 6)).alias("late"))
+    homerooms = class_teachers.filter(F.col("valid_to").isNull()).join(
+        staff.select("staff_id", "staff_name"), "staff_id").groupBy("class_code").agg(F.min_by("staff_name", "staff_id").alias("homeroom_name"))
+    return (
+        cards.join(students.select("student_id", F.concat_ws(" ", "last_name", "first_name").alias("student_name")), "student_id")
+        .join(enrolments.select("student_id", "class_code"), "student_id", "left").join(homerooms, "class_code", "left")
+        .join(attended, keys, "left")
+        .select(F.col("period_id").cast("bigint").alias("period_id"), "student_id", "student_name", "class_code", "homeroom_name", "marks",
+                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lessons", "absent", "late")]))
