@@ -40,7 +40,8 @@ GIVEN_NAMES = {
               "middle": ("αν", "ελ", "ιν", "ορ", "ων"), "f": ("α", "ία"), "m": ("ης", "ος")},
 }
 NAME = r"\p{Lu}[\p{L}'’-]+"
-TITLE = r"(?:(?<!\p{L})(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.?\x20|" + SR + ")"
+STARTS = "".join(sorted({t[0] for ts in TITLES.values() for t in ts}))  # titles are tried only at these letters
+TITLE = f"(?=[{STARTS}])" + r"(?:(?<!\p{L})(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.?\x20|" + SR + ")"
 PERSON = TITLE + NAME + r"(?:\x20" + NAME + ")?"
 
 # Types in the order in which they are tried at a place.
