@@ -11,7 +11,7 @@ from classledger.config import DEFAULT, SchoolConfig
 from classledger.jobs import reports as report_jobs
 from classledger.operators.quality import check_unique as _unique
 from classledger.ledger import OUTBOX, RUNS, add_messages, produce_documents
-from classledger.plans import history, incremental, loads, raw, rosters
+from classledger.plans import history, incremental, loads, raw, rosters, structure, students
 from classledger.plans import register as reg
 from classledger.plans import reports as rep
 from classledger.plans.core import LESSON_COLS
@@ -21,6 +21,7 @@ from classledger.plans.refresh import Refresh, check, ingest
 from classledger.session import configure, new_run_dir
 from classledger.store import Store
 from classledger.sinks import read_back, write_monthly, write_table
+from classledger.streaming.alerts import alerts_so_far, start_alert_stream
 from classledger.streaming.attendance import attendance_state, start_attendance_stream
 from classledger.sources.tables import Feeds, literal_table
 
@@ -103,6 +104,22 @@ def stream_attendance(spark: SparkSession, landing: str, schema=None, max_files_
     return attendance_state(Store(spark, f"{run}/raw")).select(*ATTENDANCE_COLS)
 
 
+def absence_alerts(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None,
+                   work_dir: str | None = None) -> DataFrame:
+    """Alerts to parents from a stream over a landing folder of attendance files: one per student and day of absence.
+
+    ``root`` holds the school's rosters, which give the addresses. Running again with
+    the same ``work_dir`` goes on where the last run stopped and repeats no alert.
+    """
+    s = _school(spark, root)
+    contacts = s.stage("parent_contacts", students.parent_contacts(s.student_parents, s.parents))
+    run = work_dir or new_run_dir(spark, "alerts")
+    q = start_alert_stream(spark, landing, spark.read.parquet(landing).schema, f"{run}/alerts", f"{run}/checkpoint", contacts,
+                           max_files_per_trigger)
+    q.awaitTermination()
+    return alerts_so_far(Store(spark, f"{run}/alerts"), contacts)
+
+
 ATTENDANCE_COLS = ("id", "attendance_date", "student_id", "lesson_id", "student", "grade", "status", "period_name",
                    "subject_name", "src_day")
 
@@ -279,3 +296,23 @@ def roster_refresh(spark: SparkSession, root: str, first_day="2026-03-02", later
     before = load_people(spark, s.feeds.sheets, first_day, f"{run}/first")
     after = load_people(spark, later, later_day, f"{run}/later", before)
     return rosters.people_changes(before, after, rosters.snapshot_keys(later, later_day))
+
+
+def load_structure(store: Store, sheets: DataFrame, payloads: DataFrame, snapshot_day) -> dict[str, DataFrame]:
+    """Load one workbook snapshot over the stored departments, classes, homeroom teachers and enrolments.
+
+    The result is stored for the next run. Loading a snapshot again changes nothing.
+    """
+    stored = {t: store.read(t).drop("part") for t in store.tables()}
+    now = structure.read_structure(sheets, payloads, snapshot_day, stored)
+    store.commit(f"workbook {snapshot_day}", [store.write(table, df) for table, df in now.items()])
+    return {t: store.read(t).drop("part") for t in now}
+
+
+def structure_refresh(spark: SparkSession, root: str, first_day="2026-03-02", later_day="2026-04-01") -> DataFrame:
+    """Load the later workbook snapshot over the first: the departments and classes core then holds, and what changed."""
+    feeds = _school(spark, root).feeds
+    store, later = Store(spark, new_run_dir(spark, "structure")), feeds.table("later_sheet_rows")
+    before = load_structure(store, feeds.sheets, feeds.payloads, first_day)
+    after = load_structure(store, later, feeds.payloads, later_day)
+    return structure.structure_changes(before, after, structure.read_structure(later, feeds.payloads, later_day))

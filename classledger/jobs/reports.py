@@ -165,6 +165,12 @@ def homeroom_absences(spark: SparkSession, root: str, overrides: dict[str, str]
                                       s.student_parents, s.parents, overrides)
 
 
+def parent_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly message to each parent about all of their children."""
+    s = _school(spark, root)
+    return students.parent_digest(s.attendance_events, s.current_marks, s.students, s.student_parents, s.parents, s.cfg)
+
+
 def register_completion(spark: SparkSession, root: str) -> DataFrame:
     """When each lesson's attendance register was filled in for good."""
     s = _school(spark, root)

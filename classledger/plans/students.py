@@ -1,11 +1,12 @@
-"""Student follow-up: grade book, report cards, absence rates, and absences for the homeroom teacher and parents."""
+"""Student follow-up: grade book, report cards, absence rates, and what homeroom teachers and parents are told."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classledger.functions.dates import week_monday
+from classledger.config import DEFAULT, SchoolConfig
+from classledger.functions.dates import local_date, week_monday
 from classledger.functions.text import strip
 from classledger.sources.tables import literal_table
 
@@ -36,6 +37,12 @@ def grade_book(current_marks: DataFrame, final_marks: DataFrame) -> DataFrame:
         F.when(F.col("_n") > 0, F.col("_f").cast("double") / F.col("_n")).alias("final_mean"))
 
 
+def parent_contacts(student_parents: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per student with parents: ``parent_emails``, each address once, in order."""
+    return student_parents.join(parents.select("parent_id", "email"), "parent_id").groupBy("student_id").agg(
+        F.sort_array(F.collect_set("email")).alias("parent_emails"))
+
+
 def homeroom_absences(events: DataFrame, students: DataFrame, enrolments: DataFrame, class_teachers: DataFrame,
                       staff: DataFrame, student_parents: DataFrame, parents: DataFrame,
                       overrides: dict[str, str] | None = None) -> DataFrame:
@@ -51,15 +58,41 @@ def homeroom_absences(events: DataFrame, students: DataFrame, enrolments: DataFr
         "class_code", F.nullif(F.lower(strip("email")), F.lit("")).alias("_given"))
     teachers = class_teachers.filter(F.col("valid_to").isNull()).join(staff.select("staff_id", "email"), "staff_id").groupBy(
         "class_code").agg(F.min_by("email", "staff_id").alias("_teacher"))
-    contacts = student_parents.join(parents.select("parent_id", "email"), "parent_id").groupBy("student_id").agg(
-        F.sort_array(F.collect_set("email")).alias("_emails"))
     return (
         absent.join(enrolments.select("student_id", "class_code"), "student_id")
         .join(students.select("student_id", F.concat_ws(" ", "last_name", "first_name").alias("student_name")), "student_id")
-        .join(given, "class_code", "left").join(teachers, "class_code", "left").join(contacts, "student_id", "left")
+        .join(given, "class_code", "left").join(teachers, "class_code", "left").join(parent_contacts(student_parents, parents), "student_id", "left")
         .select("week_start", "class_code", "student_id", "student_name", "absent_lessons", "absent_days",
                 F.coalesce("_given", "_teacher").alias("homeroom_email"),
-                F.coalesce("_emails", F.array().cast("array<string>")).alias("parent_emails"))
+                F.coalesce("parent_emails", F.array().cast("array<string>")).alias("parent_emails"))
+    )
+
+
+def parent_digest(events: DataFrame, current_marks: DataFrame, students: DataFrame, student_parents: DataFrame,
+                  parents: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
+    """One message per week and parent: each child's absences, late arrivals and newly entered marks.
+
+    A mark counts in the week it was entered, by the school's local day. Facts
+    are summed per student and week before they meet the parents, so a child of
+    two parents is worked out once. Weeks with nothing to tell have no row.
+    """
+    keys = ["week_start", "student_id"]
+    missed = events.filter(F.col("status_code").isin(2, 6, 7)).groupBy(week_monday("attendance_date").alias("week_start"), "student_id").agg(
+        F.count_if(F.col("status_code") == 7).alias("absent"), F.count_if(F.col("status_code") != 7).alias("late"))
+    mark = F.struct("lesson_date", F.col("group_name_snapshot").alias("group_name"), "assessment")
+    entered = current_marks.filter("created_at_src is not null and assessment is not null").groupBy(
+        week_monday(local_date("created_at_src", cfg.zone)).alias("week_start"), "student_id").agg(
+        F.sort_array(F.collect_list(F.struct("lesson_date", "mark_id", mark.alias("mark")))).alias("_marks"))
+    told = missed.join(entered, keys, "full_outer")
+    none = F.array().cast(entered.schema["_marks"].dataType)
+    child = F.struct(
+        "student_id", F.concat_ws(" ", "last_name", "first_name").alias("student_name"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("absent", "late")],
+        F.transform(F.coalesce("_marks", none), lambda m: m["mark"]).alias("marks"))
+    return (
+        told.join(students.select("student_id", "last_name", "first_name"), "student_id")
+        .join(student_parents, "student_id").join(parents.select("parent_id", F.col("email").alias("parent_email")), "parent_id")
+        .groupBy("week_start", "parent_email").agg(F.sort_array(F.collect_list(child)).alias("children"))
     )
 
 
