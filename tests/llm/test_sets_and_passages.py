@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from classledger.llm.components import connected_components
-from classledger.llm.passages import Head, matching_passages, repeated_passages
+from classledger.llm.passages import Head, index_windows, matching_passages, repeated_passages
 from classledger.llm.set_join import first_of_each, near_duplicates, ngram_sequence
 from tests.llm.corpus import SCHEMA, documents, words
 
@@ -85,6 +85,19 @@ def test_every_version_of_a_passage_finds_its_copy(spark):
     assert whole == set(range(200))
 
 
+def test_passages_that_share_a_single_signature(spark):
+    rng, rows = random.Random(8), []
+    while len(rows) < 12:
+        passage = words(rng, 60)
+        edited = passage[:30] + ["edited"] + passage[31:]
+        pair = [" ".join(words(rng, 40) + p + words(rng, 40)) for p in (passage, edited)]
+        one, other = (set(index_windows(text, 5, 46)[2]) for text in pair)
+        if len(one & other) == 1:
+            rows += pair
+    found = repeated_passages(spark.createDataFrame([(i, t, None, "", 0) for i, t in enumerate(rows)], SCHEMA)).collect()
+    assert {(r.doc_id, r.repeats) for r in found if r.start_word <= 40 and r.end_word >= 100} == {(i, i ^ 1) for i in range(12)}
+
+
 @pytest.mark.parametrize("size", [58, 70, 99, 400])
 def test_changed_words_side_by_side_do_not_split_a_passage(size):
     rng = random.Random(size)
