@@ -63,3 +63,12 @@ def test_a_batch_rewrites_only_its_months_and_counts_once(spark):
     want = loads[0].unionByName(loads[1]).unionByName(later)
     assert rows(attendance_state(again)) == rows(raw.land_attendance(want))
     assert rows(again.read("attendance", version=2)) == rows(raw.land_attendance(loads[0]))
+
+
+def test_the_stored_table_leaves_out_what_follows_from_it(spark):
+    store = Store(spark, new_run_dir(spark, "stream-narrow"))
+    loads = spark.createDataFrame(FILE_A + FILE_B + FILE_C, SCHEMA)
+    merge_batch(store, loads, "a")
+    assert not {"raw_json", "source_hash"} & set(store.read("attendance").columns)
+    want = raw.land_attendance(loads).drop("month")
+    assert Counter(map(tuple, attendance_state(store).select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
