@@ -41,7 +41,8 @@ def ingest_attendance(spark: SparkSession, root: str) -> DataFrame:
     """All attendance loads landed in load order: one row per (id, date), with the lineage of the load that last changed it."""
     s = _school(spark, root)
     run = new_run_dir(spark, "raw")
-    write_monthly(s.raw_attendance, f"{run}/attendance", "attendance_date")
+    write_monthly(raw.attendance_content(s.feeds.attendance), f"{run}/attendance", "attendance_date",
+                  complete=raw.attendance_with_lineage)
     audit = loads.load_audit(s.feeds.attendance, s.feeds.marks, s.feeds.timetable).filter(F.col("endpoint") == "attendance")
     write_table(audit, f"{run}/load_audit", mode="append")
     return read_back(spark, f"{run}/attendance").select(*ATTENDANCE_OUT)

@@ -65,11 +65,14 @@ def marks_written(feed: DataFrame, cfg: SchoolConfig = DEFAULT) -> DataFrame:
 def load_audit(attendance_feed: DataFrame, mark_feed: DataFrame, timetable_feed: DataFrame,
                payloads: DataFrame | None = None, cfg: SchoolConfig = DEFAULT) -> DataFrame:
     """One row per endpoint and load: window covered, rows fetched, distinct ids, dropped and written."""
-    att = _content_flags(raw.attendance_plain_rows(attendance_feed), ["id", "attendance_date"], raw.ATTENDANCE_FIELDS)
+    # Both the first row per load and the comparison of loads group by id: one exchange serves them.
+    by_id = attendance_feed.filter(F.col("id").isNotNull()).repartition("id")
+    att = _content_flags(raw.attendance_plain_rows(by_id), ["id", "attendance_date"], raw.ATTENDANCE_FIELDS)
     out = _audit(attendance_feed, "attendance", F.coalesce("attendance_date", "date"), "id", att)
     mk = marks_written(mark_feed, cfg)
     out = out.unionByName(_audit(mark_feed, "marks_current", F.col("date"), "id", mk))
-    tt = _content_flags(raw.timetable_plain_rows(timetable_feed), ["lesson_id", "lesson_date"], raw.TIMETABLE_FIELDS)
+    by_lesson = timetable_feed.filter(F.col("lesson_id").isNotNull()).repartition("lesson_id")
+    tt = _content_flags(raw.timetable_plain_rows(by_lesson), ["lesson_id", "lesson_date"], raw.TIMETABLE_FIELDS)
     out = out.unionByName(_audit(timetable_feed, "schedule", F.col("lesson_date"), "lesson_id", tt))
     if payloads is not None:
         items = raw.final_mark_items(payloads, cfg)
