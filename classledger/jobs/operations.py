@@ -73,8 +73,10 @@ def refresh_lookback(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = _last_load_day(feeds.attendance) if as_of is None else loads._as_date(as_of)
     run = new_run_dir(spark, "refresh")
     day = F.col("fetch_day")
-    write_monthly(raw.land_attendance(feeds.attendance.filter(day < F.lit(as_of))), f"{run}/attendance", "attendance_date")
-    write_monthly(raw.land_timetable(feeds.timetable.filter(day < F.lit(as_of))), f"{run}/timetable", "lesson_date")
+    write_monthly(raw.attendance_content(feeds.attendance.filter(day < F.lit(as_of))), f"{run}/attendance", "attendance_date",
+                  complete=raw.attendance_with_lineage)
+    write_monthly(raw.timetable_content(feeds.timetable.filter(day < F.lit(as_of))), f"{run}/timetable", "lesson_date",
+                  complete=raw.timetable_with_lineage)
     write_monthly(raw.land_marks_current(feeds.marks.filter(day < F.lit(as_of)), s.cfg), f"{run}/marks_current",
                   "mark_date")
     incremental.apply_attendance_load(spark, f"{run}/attendance", feeds.attendance.filter(day == F.lit(as_of)),
