@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from classledger.operators.aggregates import modal_value, ordered_list
 from classledger.operators.merge import assign_keys, merge_on_hash, replace_window, upsert
 from classledger.operators.quality import check_no_overlap, check_references, check_rows, check_unique
-from classledger.operators.ranking import latest_per_key, paginate, pick_best
+from classledger.operators.ranking import first_per_id, latest_per_key, paginate, pick_best
 from classledger.operators.temporal import date_islands, valid_on
 
 D = dt.date
@@ -179,3 +179,11 @@ def test_assign_keys_loses_no_key_of_a_large_table(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert got.id.tolist() == list(range(1, 200_001))
+
+
+def test_first_per_id_sorts_only_rows_dealt_out_by_id(spark):
+    rows = spark.createDataFrame([(1, 7, 2), (1, 7, 1), (2, 7, 3), (1, None, 0)], "day int, id int, pos int")
+    found = first_per_id(rows, ["day"], "id", [F.col("pos")])
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 1), (2, 7, 3)]
+    plan = first_per_id(rows, ["day"], "id", [F.col("pos")])._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
