@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classledger.functions.text import strip
@@ -38,12 +38,27 @@ def lesson_bookings(lessons: DataFrame, lesson_staff: DataFrame, staff: DataFram
 def timetable_clashes(bookings: DataFrame) -> DataFrame:
     """Per owner and lesson, how many other lessons book the owner at the same time, and the lowest id of them.
 
-    Lessons meet only inside one owner's day, so a busy owner is split by date.
+    Lessons meet only inside one owner's day, and all lessons with the same start and
+    finish meet the same others. So each lesson is held against the day's distinct
+    times, of which there are few however many lessons are booked into one room.
     """
-    other = bookings.select("kind", "owner", "lesson_date", F.col("lesson_id").alias("_id"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
-    both = bookings.join(other, ["kind", "owner", "lesson_date"]).filter("lesson_id != _id and starts < _ends and _starts < ends")
-    return both.groupBy("kind", "owner", "lesson_id", "lesson_date").agg(
-        F.count(F.lit(1)).alias("clashes"), F.min("_id").alias("other_lesson_id"))
+    day = ("kind", "owner", "lesson_date")
+    same_time = Window.partitionBy(*day, "starts", "ends")
+    by_id = same_time.orderBy("lesson_id")
+    before = F.min("lesson_id").over(by_id.rowsBetween(Window.unboundedPreceding, -1))
+    lessons = bookings.repartition(*day).withColumns({
+        "_n": F.count(F.lit(1)).over(same_time), "_lowest": F.min("lesson_id").over(same_time),
+        "_mate": F.coalesce(before, F.lead("lesson_id").over(by_id))})
+    times = F.collect_set(F.struct("starts", "ends", "_n", "_lowest")).over(Window.partitionBy(*day))
+
+    def met(time: Column) -> Column:
+        same = (time["starts"] == F.col("starts")) & (time["ends"] == F.col("ends"))
+        return (time["starts"] < F.col("ends")) & (F.col("starts") < time["ends"]) & ~same
+
+    both = lessons.withColumn("_times", times).withColumn("_met", F.filter("_times", met))
+    others = F.aggregate("_met", F.col("_n") - 1, lambda n, time: n + time["_n"])
+    lowest = F.least("_mate", F.array_min(F.transform("_met", lambda time: time["_lowest"])))
+    return both.select("kind", "owner", "lesson_id", "lesson_date", others.alias("clashes"), lowest.alias("other_lesson_id")).filter("clashes > 0")
 
 
 def cover_statement(lessons: DataFrame, lesson_staff: DataFrame, staff: DataFrame) -> DataFrame:

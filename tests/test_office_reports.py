@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -123,6 +124,22 @@ def test_timetable_clashes(school):
     assert len(got) == len(want) and {tuple(r[:4]): tuple(r[4:]) for r in got} == want
 
 
+def test_lessons_of_one_room_are_not_all_compared(spark):
+    rng = random.Random(3)
+    day = dt.date(2025, 10, 1)
+    # Made-up bookings: many lessons a day in one room, at few times.
+    rows = [("room", "1/hall", i, day + dt.timedelta(i % 2), start, start + rng.choice([30, 60, 90])) for i in range(60) for start in [rng.randrange(0, 300, 30)]]
+    rows.append(("teacher", "a@school.example", 0, day, 0, 60))
+    want = {}
+    for *owner, i, date, start, end in rows:
+        others = [r[2] for r in rows if r[:2] == tuple(owner) and r[3] == date and r[2] != i and r[4] < end and start < r[5]]
+        if others:
+            want[(*owner, i, date)] = (len(others), min(others))
+    found = staffing.timetable_clashes(spark.createDataFrame(rows, "kind string, owner string, lesson_id bigint, lesson_date date, starts int, ends int"))
+    assert {tuple(r[:4]): tuple(r[4:]) for r in found.collect()} == want
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cover_statement(school):
     emails = {r.staff_id: r.email for r in school.staff.collect()}
     of_lesson = defaultdict(set)
