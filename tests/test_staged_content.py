@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from classledger.plans import raw
 from classledger.plans.model import School
+from classledger.plans.refresh import ingest
 from classledger.session import new_run_dir
 from classledger.sinks import read_back, write_monthly
 from classledger.sources.tables import Feeds
+from classledger.store import Store
 from tests.test_streaming import FILE_A, FILE_C, SCHEMA
 
 
@@ -33,3 +38,32 @@ def test_columns_completed_after_the_shuffle_are_written(spark):
     want, found = raw.land_attendance(feed).drop("month"), read_back(spark, path)
     assert rows(found, want.columns) == rows(want, want.columns)
     assert {r.month for r in found.select("month").distinct().collect()} == {202510, 202511}
+
+
+def test_mark_payloads_are_not_staged(spark, small):
+    folder = new_run_dir(spark, "staged")
+    school = School.from_root(spark, small, stage_dir=folder)
+    want = raw.land_marks_current(school.feeds.marks).drop("month")
+    assert rows(school.raw_marks_current, want.columns) == rows(want, want.columns)
+    assert "raw_json" not in read_back(spark, f"{folder}/marks_content").columns
+
+
+def test_the_register_reads_events_without_storing_all_their_columns(spark, small):
+    folder = new_run_dir(spark, "staged")
+    school, other = (School.from_root(spark, small, stage_dir=f"{folder}/{i}") for i in range(2))
+    assert other.attendance_events.count() and glob.glob(f"{folder}/1/attendance_events")
+    assert rows(school.lesson_register, school.lesson_register.columns) == rows(other.lesson_register, school.lesson_register.columns)
+    assert not glob.glob(f"{folder}/0/attendance_events")
+    plan = school.event_rows.select("lesson_id", "status_code")._jdf.queryExecution().executedPlan().toString()
+    assert "student_name_src" not in plan
+
+
+def test_a_new_store_holds_whole_rows_in_tightly_packed_files(spark, small):
+    store, feeds = Store(spark, new_run_dir(spark, "store")), Feeds(spark, small)
+    ingest(store, feeds, dt.date(2026, 12, 31), School(feeds).cfg)
+    for table, want in (("raw_attendance", raw.land_attendance(feeds.attendance)), ("raw_timetable", raw.land_timetable(feeds.timetable)),
+                        ("raw_marks_current", raw.land_marks_current(feeds.marks))):
+        names = [c for c in want.columns if c not in ("month", "staff_map")]
+        assert rows(store.read(table), names) == rows(want, names)
+    file = glob.glob(f"{store.folder}/data/raw_attendance/*/*/*.parquet")[0]
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
