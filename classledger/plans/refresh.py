@@ -68,10 +68,10 @@ def months_of(*dates: DataFrame) -> list[str]:
     return sorted(r[0] for r in reduce(DataFrame.union, dates).select(month_of(dates[0].columns[0])).distinct().collect() if r[0])
 
 
-def _merge_raw(store: Store, table: str, date_col: str, feed: DataFrame, land, load_rows, fields) -> Written:
+def _merge_raw(store: Store, table: str, date_col: str, feed: DataFrame, content, with_lineage, load_rows, fields) -> Written:
     keys = RAW_TABLES[table]
     if not store.has(table):
-        return store.write(table, land(feed), date_col)
+        return store.write(table, content(feed), date_col, complete=with_lineage)
     loads = load_rows(feed)
     months = months_of(loads.select(date_col))
     return store.write(table, raw.merge_loads(store.read(table, months), loads, keys, fields), date_col, months)
@@ -79,9 +79,9 @@ def _merge_raw(store: Store, table: str, date_col: str, feed: DataFrame, land, l
 
 def _reload_marks(store: Store, loads: DataFrame, cfg) -> Written:
     """Marks of the dates that the loads cover are what the loads returned; others stay."""
-    new = raw.land_marks_current(loads, cfg)
     if not store.has("raw_marks_current"):
-        return store.write("raw_marks_current", new, "mark_date")
+        return store.write("raw_marks_current", raw.marks_content(loads, cfg), "mark_date", complete=raw.marks_with_lineage)
+    new = raw.land_marks_current(loads, cfg)
     covered = raw.mark_load_windows(loads, cfg).select(F.explode(F.sequence("cover_from", "cover_to")).alias("mark_date")).distinct()
     months = months_of(covered, new.select("mark_date"))
     kept = store.read("raw_marks_current", months).join(covered, "mark_date", "left_anti").join(
@@ -108,10 +108,10 @@ def ingest(store: Store, feeds: Feeds, as_of, cfg) -> int:
     if n:
         store.commit(f"loads up to {as_of}", together(
             lambda: store.write("loaded", loaded if last is None else store.read("loaded").drop("part").unionByName(loaded)),
-            lambda: _merge_raw(store, "raw_attendance", "attendance_date", attendance, raw.land_attendance, raw.attendance_load_rows,
-                               raw.ATTENDANCE_FIELDS),
-            lambda: _merge_raw(store, "raw_timetable", "lesson_date", timetable, raw.land_timetable, raw.timetable_load_rows,
-                               raw.TIMETABLE_FIELDS),
+            lambda: _merge_raw(store, "raw_attendance", "attendance_date", attendance, raw.attendance_content, raw.attendance_with_lineage,
+                               raw.attendance_load_rows, raw.ATTENDANCE_FIELDS),
+            lambda: _merge_raw(store, "raw_timetable", "lesson_date", timetable, raw.timetable_content, raw.timetable_with_lineage,
+                               raw.timetable_load_rows, raw.TIMETABLE_FIELDS),
             lambda: _reload_marks(store, marks, cfg),
         ))
     return n
