@@ -9,6 +9,7 @@ the loads one by one gives the same table as landing them all at once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +29,28 @@ def _stored_months(spark: SparkSession, table_path: str, months: list[str]) -> D
     return read_back(spark, table_path).filter(F.col("month").cast("string").isin(months)).drop("month")
 
 
-def apply_hash_load(spark: SparkSession, table_path: str, load_rows: DataFrame, keys, date_col: str,
-                    scratch: str) -> list[str]:
-    """Merge one load's landed rows into a monthly table by content hash; returns the rewritten months."""
+def apply_hash_load(spark: SparkSession, table_path: str, load_rows: DataFrame, keys, date_col: str, scratch: str,
+                    slim: Callable[[DataFrame], DataFrame] | None = None, complete: Callable[..., DataFrame] | None = None) -> list[str]:
+    """Merge one load's landed rows into a monthly table by content hash; returns the rewritten months.
+
+    ``slim`` leaves out columns that follow from others, so that they are not
+    shuffled, and ``complete`` adds them again as the months are written.
+    """
     months = _months(load_rows, date_col)
     if not months:
         return []
     stored = _stored_months(spark, table_path, months)
+    if slim:
+        stored, load_rows = slim(stored), slim(load_rows)
     merged = merge_on_hash(stored, load_rows.select(*stored.columns), keys)
-    overwrite_months(spark, table_path, merged, date_col, scratch)
+    overwrite_months(spark, table_path, merged.drop("source_hash") if complete else merged, date_col, scratch, complete)
     return months
 
 
 def apply_attendance_load(spark: SparkSession, table_path: str, load: DataFrame, scratch: str) -> list[str]:
     rows = raw.attendance_load_rows(load)
-    return apply_hash_load(spark, table_path, rows, ["id", "attendance_date"], "attendance_date", scratch)
+    return apply_hash_load(spark, table_path, rows, ["id", "attendance_date"], "attendance_date", scratch,
+                           raw.attendance_to_merge, raw.attendance_with_lineage)
 
 
 def apply_timetable_load(spark: SparkSession, table_path: str, load: DataFrame, scratch: str) -> list[str]:

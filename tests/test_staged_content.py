@@ -8,7 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from classledger.plans import raw
+from classledger.plans import incremental, raw
 from classledger.plans.model import School
 from classledger.plans.refresh import ingest
 from classledger.session import new_run_dir
@@ -67,3 +67,13 @@ def test_a_new_store_holds_whole_rows_in_tightly_packed_files(spark, small):
         assert rows(store.read(table), names) == rows(want, names)
     file = glob.glob(f"{store.folder}/data/raw_attendance/*/*/*.parquet")[0]
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_load_is_merged_without_payloads_and_written_with_them(spark, small):
+    feed, run = Feeds(spark, small).attendance, new_run_dir(spark, "merged")
+    day = feed.agg({"fetch_day": "max"}).first()[0]
+    write_monthly(raw.land_attendance(feed.filter(feed.fetch_day < day)), f"{run}/t", "attendance_date")
+    incremental.apply_attendance_load(spark, f"{run}/t", feed.filter(feed.fetch_day == day), f"{run}/scratch")
+    want = raw.land_attendance(feed).drop("month")
+    assert rows(read_back(spark, f"{run}/t"), want.columns) == rows(want, want.columns)
+    assert "raw_json" not in read_back(spark, f"{run}/scratch").columns
