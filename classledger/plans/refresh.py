@@ -68,13 +68,13 @@ def months_of(*dates: DataFrame) -> list[str]:
     return sorted(r[0] for r in reduce(DataFrame.union, dates).select(month_of(dates[0].columns[0])).distinct().collect() if r[0])
 
 
-def _merge_raw(store: Store, table: str, date_col: str, feed: DataFrame, content, with_lineage, load_rows, fields) -> Written:
-    keys = RAW_TABLES[table]
+def _merge_raw(store: Store, table: str, date_col: str, feed: DataFrame, content, with_lineage, plain_rows, fields, raw_cols) -> Written:
     if not store.has(table):
         return store.write(table, content(feed), date_col, complete=with_lineage)
-    loads = load_rows(feed)
+    loads = plain_rows(feed)
     months = months_of(loads.select(date_col))
-    return store.write(table, raw.merge_loads(store.read(table, months), loads, keys, fields), date_col, months)
+    merged = raw.merge_loads(store.read(table, months), loads, RAW_TABLES[table], fields, raw_cols)
+    return store.write(table, merged, date_col, months, complete=with_lineage)
 
 
 def _reload_marks(store: Store, loads: DataFrame, cfg) -> Written:
@@ -109,9 +109,9 @@ def ingest(store: Store, feeds: Feeds, as_of, cfg) -> int:
         store.commit(f"loads up to {as_of}", together(
             lambda: store.write("loaded", loaded if last is None else store.read("loaded").drop("part").unionByName(loaded)),
             lambda: _merge_raw(store, "raw_attendance", "attendance_date", attendance, raw.attendance_content, raw.attendance_with_lineage,
-                               raw.attendance_load_rows, raw.ATTENDANCE_FIELDS),
+                               raw.attendance_plain_rows, raw.ATTENDANCE_FIELDS, raw.ATTENDANCE_RAW),
             lambda: _merge_raw(store, "raw_timetable", "lesson_date", timetable, raw.timetable_content, raw.timetable_with_lineage,
-                               raw.timetable_load_rows, raw.TIMETABLE_FIELDS),
+                               raw.timetable_plain_rows, raw.TIMETABLE_FIELDS, raw.TIMETABLE_RAW),
             lambda: _reload_marks(store, marks, cfg),
         ))
     return n

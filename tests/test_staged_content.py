@@ -7,6 +7,7 @@ import glob
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from classledger.plans import incremental, raw
 from classledger.plans.model import School
@@ -15,7 +16,7 @@ from classledger.session import new_run_dir
 from classledger.sinks import read_back, write_monthly
 from classledger.sources.tables import Feeds
 from classledger.store import Store
-from tests.test_streaming import FILE_A, FILE_C, SCHEMA
+from tests.test_streaming import D1, D2, FILE_A, FILE_C, SCHEMA
 
 
 def rows(df, columns):
@@ -77,3 +78,27 @@ def test_a_load_is_merged_without_payloads_and_written_with_them(spark, small):
     want = raw.land_attendance(feed).drop("month")
     assert rows(read_back(spark, f"{run}/t"), want.columns) == rows(want, want.columns)
     assert "raw_json" not in read_back(spark, f"{run}/scratch").columns
+
+
+def test_later_loads_are_merged_without_payloads(spark):
+    def merged(land, content_of, feed, keys, fields, raw_cols, complete):
+        stored, loads = land(feed.filter(F.col("fetch_day") == D1)), content_of(feed.filter(F.col("fetch_day") > D1))
+        found = raw.merge_loads(stored, loads, keys, fields, raw_cols)
+        assert not {"raw_json", "source_hash"} & set(found.columns)
+        want = land(feed)
+        names = [c for c in want.columns if c not in ("month", "staff_map")]
+        assert rows(complete(found), names) == rows(want, names)
+
+    merged(raw.land_attendance, raw.attendance_plain_rows, spark.createDataFrame(FILE_A + FILE_C, SCHEMA),
+           raw.ATTENDANCE_KEYS, raw.ATTENDANCE_FIELDS, raw.ATTENDANCE_RAW, raw.attendance_with_lineage)
+
+    # Made-up lessons: the first stays as it was, the second gets another room, the third is new.
+    def lesson(day, lesson_id, room, staff='{ "7" : "Doe Ann" }'):
+        return day, lesson_id, lesson_id, D1, D2, 5, None, "5A", "Math", room, 0, None, lesson_id, D2, 4, "09:00", "09:45", staff
+
+    schema = ("fetch_day date, item_pos int, schedule_id bigint, schedule_start date, schedule_finish date, group_id bigint, building_id bigint, "
+              "group string, subject string, room string, is_replacement smallint, replaced_schedule_id bigint, lesson_id bigint, lesson_date date, "
+              "day_number smallint, lesson_start string, lesson_finish string, staff string")
+    lessons = [lesson(D1, 1, "A"), lesson(D1, 2, "A"), lesson(D2, 1, "A"), lesson(D2, 2, "B"), lesson(D2, 3, None, None)]
+    merged(raw.land_timetable, raw.timetable_plain_rows, spark.createDataFrame(lessons, schema),
+           raw.TIMETABLE_KEYS, raw.TIMETABLE_FIELDS, raw.TIMETABLE_RAW, raw.timetable_with_lineage)
